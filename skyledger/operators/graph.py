@@ -37,7 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     raise RuntimeError("connected components did not converge")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 500) -> DataFrame:
     """Stationary random-walk rank of every vertex.
 

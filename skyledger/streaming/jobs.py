@@ -10,7 +10,10 @@ and target for long-running use.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -293,6 +296,8 @@ def stream_border_crossings(spark: SparkSession, data_dir: str, checkpoint: str
     located = _located_valid(spark, data_dir).withColumn("ts", F.try_to_timestamp("Timestamp")) \
         .where(F.col("ts").isNotNull()) \
         .select(F.col("Tag").alias("tag"), F.unix_micros("ts").alias("ts_us"), "partition", "offset", "country")
+    # Executors may not have this package installed: ship the state function by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     out = located.groupBy("tag").applyInPandasWithState(
         _count_crossings, CROSSING_OUT, CROSSING_STATE, "update", GroupStateTimeout.NoTimeout)
     _run(_writer(out, "update", checkpoint, True).foreachBatch(KeyedLogSink(target)).start())
