@@ -41,7 +41,8 @@ def unit_vector(lat="lat", lon="lon") -> tuple[Column, Column, Column]:
 
 def chord_to_km(chord: Column) -> Column:
     """Great-circle distance in km for a chord length on the unit sphere."""
-    return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), chord / 2.0))
+    # least() skips nulls, so a missing chord is handled before it.
+    return F.when(chord.isNotNull(), F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), chord / 2.0)))
 
 
 def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
