@@ -61,9 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="skyledger-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
