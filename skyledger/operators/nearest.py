@@ -69,12 +69,16 @@ def _index(v: Column, scale: float) -> Column:
 
 
 def choose_level(n_places: int) -> int:
-    """Cube level giving roughly one populated place per two cells."""
+    """Cube level giving roughly two cells per populated place.
+
+    Finer cells mean fewer candidates per report, which is what the report
+    side pays for; the cell table grows with the gazetteer, not the reports.
+    """
     if n_places <= 0:
         return 3
     # About 19 / h**2 cubes meet the unit sphere.
-    level = round(math.log2(math.sqrt(max(n_places, 1) / 9.5)))
-    return int(min(9, max(3, level)))
+    level = round(math.log2(math.sqrt(max(n_places, 1) / 9.5))) + 1
+    return int(min(10, max(3, level)))
 
 
 @dataclass
