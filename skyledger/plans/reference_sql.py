@@ -333,3 +333,12 @@ SELECT p.tag, count(*) AS reports,
        coalesce(any_value(path.path_km), 0) AS path_km
 FROM positions p LEFT JOIN path ON p.tag IS NOT DISTINCT FROM path.tag GROUP BY p.tag
 """
+
+SLIDING_FLIGHTS_PER_COUNTRY_SQL = LOCATED_POSITIONS_CTE + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 600000000) AS window_end, country,
+       count(DISTINCT tag) + max(CASE WHEN tag IS NULL THEN 1 ELSE 0 END) AS flights
+FROM (
+  SELECT tag, country, (epoch_us("timestamp") // 300000000) * 300000000 - k * 300000000 AS ws
+  FROM located, (VALUES (0), (1)) v(k) WHERE "timestamp" IS NOT NULL
+) GROUP BY ws, country
+"""
