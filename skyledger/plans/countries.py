@@ -133,8 +133,10 @@ def route_countries(spark: SparkSession, data_dir: str) -> DataFrame:
                            & F.col("to").isNotNull() & (F.col("to") != ""))
     pairs = routed.select(F.col("from").alias("origin"), F.col("to").alias("destination"), "country") \
                   .dropDuplicates(["origin", "destination", "country"])
+    # collect_list skips nulls; wrapping each code keeps a null code as an element.
     return (pairs.groupBy("origin", "destination")
-            .agg(F.array_sort(F.collect_list("country")).alias("countries"),
+            .agg(F.array_sort(F.transform(F.collect_list(F.struct("country")), lambda c: c["country"]))
+                 .alias("countries"),
                  F.count(F.lit(1)).alias("country_count")))
 
 

@@ -84,7 +84,8 @@ def gazetteer_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     pop = read_places(spark, data_dir).where(F.col("feature_class") == "P")
     return (pop.groupBy("latitude", "longitude")
             .agg(F.count(F.lit(1)).alias("places"), F.min("geonameid").alias("winner"),
-                 F.array_sort(F.collect_set("country_code")).alias("countries"))
+                 F.array_sort(F.transform(F.collect_set(F.struct("country_code")),
+                                          lambda c: c["country_code"])).alias("countries"))
             .where(F.col("places") >= 2))
 
 

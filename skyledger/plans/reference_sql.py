@@ -86,9 +86,9 @@ SELECT country, tag, position_id, "timestamp" FROM (
 """
 
 ROUTE_COUNTRIES_SQL = LOCATED_POSITIONS_CTE + """
-SELECT "from" AS origin, "to" AS destination, list_sort(list(DISTINCT country)) AS countries,
-       count(DISTINCT country) AS country_count
-FROM located WHERE "from" IS NOT NULL AND "from" <> '' AND "to" IS NOT NULL AND "to" <> ''
+SELECT origin, destination, list_sort(list(country), 'ASC', 'NULLS LAST') AS countries, count(*) AS country_count
+FROM (SELECT DISTINCT "from" AS origin, "to" AS destination, country FROM located
+      WHERE "from" IS NOT NULL AND "from" <> '' AND "to" IS NOT NULL AND "to" <> '')
 GROUP BY 1, 2
 """
 
@@ -241,13 +241,13 @@ FROM codes WHERE code NOT IN (SELECT country FROM country_names)
 
 GAZETTEER_COVERAGE_SQL = """
 SELECT country_code, count(*) AS places, sum(CASE WHEN feature_class = 'P' THEN 1 ELSE 0 END) AS populated,
-       country_code IN (SELECT country FROM country_names) AS has_name
+       coalesce(country_code IN (SELECT country FROM country_names), false) AS has_name
 FROM places GROUP BY country_code
 """
 
 GAZETTEER_TIES_SQL = """
 SELECT latitude, longitude, count(*) AS places, min(geonameid) AS winner,
-       list_sort(list(DISTINCT country_code)) AS countries
+       list_sort(list(DISTINCT country_code), 'ASC', 'NULLS LAST') AS countries
 FROM places WHERE feature_class = 'P' GROUP BY latitude, longitude HAVING count(*) >= 2
 """
 
