@@ -11,7 +11,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm import numbering, packing, sharding, token_files
+from skyledger.llm import bpe, nearest_vectors, numbering, packing, sharding, token_counts, token_files
 from skyledger.session import new_work_dir
 
 END = 2  # id that ends a document
@@ -48,3 +48,20 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         sharding.place(F.col("doc_id"), sharding.with_new_region(tree)).alias("grown_shard"))
     return (numbering.number_within(rows, "shard", "doc_id", "slot")
             .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    return nearest_vectors.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 2048."""
+    return (token_counts.count_tokens(_documents(spark, folder), _tokenizer("word_bpe_49k.json"))
+            .withColumn("over_limit", F.col("n_tokens") > 2048))
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document, with digests of its ids and of the decoded text."""
+    return (_documents(spark, folder).select("doc_id", bpe.round_trip(F.col("text"), _tokenizer("word_bpe_49k.json")).alias("r"))
+            .select("doc_id", "r.*"))
