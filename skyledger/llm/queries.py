@@ -11,7 +11,8 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm import bpe, nearest_vectors, numbering, packing, sharding, token_counts, token_files
+from skyledger.llm import (bpe, nearest_vectors, numbering, packing, passage_quality, quality_rules, sharding,
+                           token_counts, token_files)
 from skyledger.session import new_work_dir
 
 END = 2  # id that ends a document
@@ -65,3 +66,24 @@ def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the decoded text."""
     return (_documents(spark, folder).select("doc_id", bpe.round_trip(F.col("text"), _tokenizer("word_bpe_49k.json")).alias("r"))
             .select("doc_id", "r.*"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts over every document and the verdict of fixed and of learned quality rules."""
+    path = new_work_dir(spark, "text-counts")
+    (_documents(spark, folder).select("doc_id", quality_rules.text_counts(F.col("text")).alias("c")).select("doc_id", "c.*")
+     .write.parquet(path))
+    counts = spark.read.parquet(path)
+    rules = quality_rules.learn_from(counts.where(~quality_rules.base_failed()), spark.read.parquet(f"{folder}/labels.parquet"))
+    return (counts.withColumn("base_failed", quality_rules.base_failed())
+            .withColumn("kept", ~F.col("base_failed") & quality_rules.keeps(rules))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document; a third of the documents lends no labels and can test the scores."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    model = passage_quality.learn(docs, labels.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), passage_quality.score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -158,3 +158,39 @@ class ByteLevelIds:
 def byte_level_ids(config: str) -> ByteLevelIds:
     """One encoder, with its memory, for each tokenizer file and Python worker."""
     return ByteLevelIds(config)
+
+
+_RNG = np.random.default_rng(20240229)  # fixed: hashes must agree between tasks
+_LETTERS = _RNG.integers(0, 1 << 64, 256, np.uint64)
+_STEP = int(_RNG.integers(0, 1 << 61)) * 8 + 5  # odd, so that it has an inverse
+_SPACE = np.zeros(256, bool)
+_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+@lru_cache(maxsize=4)
+def _powers(step: int, n: int) -> np.ndarray:
+    out = np.full(n, np.uint64(step))
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values over their whole range."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words, split at ASCII white space, and the number of words in each text.
+
+    A word's hash is a polynomial in its bytes, taken from running sums over the
+    whole batch, so there is no step per word.
+    """
+    data = np.frombuffer(b" " + b"".join(t + b" " for t in texts), np.uint8)
+    size = 1 << max(20, int(len(data)).bit_length())
+    edges = np.diff(_SPACE[data].view(np.int8))
+    begins, ends = np.flatnonzero(edges == -1) + 1, np.flatnonzero(edges == 1) + 1
+    total = np.cumsum(_LETTERS[data] * _powers(_STEP, size)[:len(data)])
+    hashes = (total[ends - 1] - total[begins - 1]) * _powers(pow(_STEP, -1, 1 << 64), size)[begins]
+    stops = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1) + 1
+    return mix(hashes), np.diff(np.searchsorted(begins, stops), prepend=0)
