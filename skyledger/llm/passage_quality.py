@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from skyledger.llm.quality_rules import some_labels
 from skyledger.llm.words import slices
 
 PASSAGE = 1000  # bytes, about
@@ -104,8 +105,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 8000) -> AttentionMode
     At most ``most`` labelled documents are used, chosen by a hash of doc_id.
     Without labelled documents the model scores everything by its start weights.
     """
-    some = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "quality")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    some = some_labels(labels, most)
 
     @F.pandas_udf("features binary, passages int")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

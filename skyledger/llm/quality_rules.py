@@ -166,14 +166,15 @@ def keeps(rules: list[list[Condition]], of: str | None = None) -> Column:
     return F.lit(True) if verdict is None else verdict.otherwise(True)
 
 
-def learn_from(counts: DataFrame, labels: DataFrame, most: int = 20000) -> list[list[Condition]]:
-    """Learn rules from ``counts`` (doc_id and ``COUNTS``) and ``labels`` (doc_id, quality: 1 good, 0 bad).
-
-    At most ``most`` labelled rows are used, chosen by a hash of doc_id.
-    """
-    some = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "quality")
+def some_labels(labels: DataFrame, most: int = 20000) -> DataFrame:
+    """At most ``most`` rows of ``labels`` (doc_id, quality: 1 good, 0 bad), chosen by a hash of doc_id."""
+    return (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "quality")
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    table = (counts.join(F.broadcast(some), "doc_id").select("doc_id", "quality", *ratios()).toPandas()
+
+
+def learn_from(counts: DataFrame, labels: DataFrame) -> list[list[Condition]]:
+    """Learn rules from ``counts`` (doc_id and ``COUNTS``) and the bounded ``labels`` of ``some_labels``."""
+    table = (counts.join(F.broadcast(labels), "doc_id").select("doc_id", "quality", *ratios()).toPandas()
              .sort_values(["doc_id", *RATIOS]).sample(frac=1, random_state=0))
     return learn_rules(table, table["quality"].to_numpy() == 0)
 

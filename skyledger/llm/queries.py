@@ -11,14 +11,15 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm import (bpe, nearest_vectors, numbering, packing, passage_quality, quality_rules, sharding,
-                           token_counts, token_files)
+from skyledger.llm import (bpe, nearest_vectors, numbering, packing, page_language, passage_quality, quality_rules,
+                           sharding, similar_documents, token_counts, token_files)
 from skyledger.session import new_work_dir
 
 END = 2  # id that ends a document
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
+    """The content of a tokenizer file."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
 
@@ -30,13 +31,13 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back, and give each document's place and checksum."""
     path = new_work_dir(spark, "token-files")
-    token_files.write_token_files(_documents(spark, folder), path, _tokenizer("byte_bpe_50k.json"), END)
+    token_files.write_token_files(_documents(spark, folder), path, tokenizer("byte_bpe_50k.json"), END)
     return token_files.read_token_files(spark, path, zlib.crc32, "long").withColumnRenamed("value", "ids_crc32")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens."""
-    return packing.pack_documents(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), END, 1024)
+    return packing.pack_documents(_documents(spark, folder), tokenizer("byte_bpe_50k.json"), END, 1024)
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,13 +59,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 2048."""
-    return (token_counts.count_tokens(_documents(spark, folder), _tokenizer("word_bpe_49k.json"))
+    return (token_counts.count_tokens(_documents(spark, folder), tokenizer("word_bpe_49k.json"))
             .withColumn("over_limit", F.col("n_tokens") > 2048))
 
 
 def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the decoded text."""
-    return (_documents(spark, folder).select("doc_id", bpe.round_trip(F.col("text"), _tokenizer("word_bpe_49k.json")).alias("r"))
+    return (_documents(spark, folder).select("doc_id", bpe.round_trip(F.col("text"), tokenizer("word_bpe_49k.json")).alias("r"))
             .select("doc_id", "r.*"))
 
 
@@ -74,7 +75,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     (_documents(spark, folder).select("doc_id", quality_rules.text_counts(F.col("text")).alias("c")).select("doc_id", "c.*")
      .write.parquet(path))
     counts = spark.read.parquet(path)
-    rules = quality_rules.learn_from(counts.where(~quality_rules.base_failed()), spark.read.parquet(f"{folder}/labels.parquet"))
+    rules = quality_rules.learn_from(counts.where(~quality_rules.base_failed()),
+                                     quality_rules.some_labels(spark.read.parquet(f"{folder}/labels.parquet")))
     return (counts.withColumn("base_failed", quality_rules.base_failed())
             .withColumn("kept", ~F.col("base_failed") & quality_rules.keeps(rules))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
@@ -87,3 +89,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = passage_quality.learn(docs, labels.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), passage_quality.score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents connected by 90 % of common three-word shingles."""
+    return similar_documents.similar_documents(_documents(spark, folder), n=3, percent=90)
+
+
+def languages_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, with a text model learned from all documents."""
+    model = page_language.learn_text_model(_documents(spark, folder))
+    return page_language.page_languages(spark.read.parquet(f"{folder}/pages.parquet"), model)
