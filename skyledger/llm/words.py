@@ -48,23 +48,33 @@ class WordIds:
     """Token ids of words: ``encode`` turns distinct words into ids, each word once.
 
     It returns the ids of all words in a row and the number of ids of each word.
-    At ``most`` words the memory is emptied and fills again, so it stays bounded.
+    Beyond ``most`` words, those that only one batch of texts has used since the
+    last time are forgotten, so the memory stays bounded.
     """
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 600_000):
         self.encode, self.most = encode, most
-        self._clear()
-
-    def _clear(self) -> None:
         self.codes: dict = {}
-        self.start, self.count = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
+        self.start, self.count, self.again = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(1024, bool)
         self.ids, self.used = np.zeros(4096, np.uint32), 0
 
+    def _forget(self) -> None:
+        kept = np.flatnonzero(self.again[:len(self.codes)])
+        if len(kept) > self.most // 2:
+            kept = kept[:0]
+        ids, count = self.ids[ragged(self.start[kept], self.count[kept])], self.count[kept]
+        words = list(self.codes)
+        self.codes = dict(zip([words[i] for i in kept.tolist()], range(len(kept))))
+        self.start[:len(kept)], self.count[:len(kept)] = np.cumsum(count) - count, count
+        self.ids[:len(ids)], self.used = ids, len(ids)
+        self.again[:] = False
+
     def _learn(self, words: list) -> None:
         ids, counts = self.encode(words)
         n, grown = len(self.codes), self.used + len(ids)
         while len(self.start) < n + len(words):
-            self.start, self.count = (np.concatenate((x, np.zeros_like(x))) for x in (self.start, self.count))
+            self.start, self.count, self.again = (
+                np.concatenate((x, np.zeros_like(x))) for x in (self.start, self.count, self.again))
         while len(self.ids) < grown:
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
         self.ids[self.used:grown] = ids
@@ -77,10 +87,12 @@ class WordIds:
         """All ids of the texts, given as lists of words, and the number of ids in each text."""
         words = [w for text in texts for w in text]
         if len(self.codes) > self.most:
-            self._clear()
+            self._forget()
+        known = len(self.codes)
         if new := set(words).difference(self.codes):
             self._learn(list(new))
         code = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+        self.again[code[code < known]] = True
         counts = self.count[code]
         return (self.ids[ragged(self.start[code], counts)],
                 sums(counts, np.fromiter(map(len, texts), np.int64, len(texts))))
