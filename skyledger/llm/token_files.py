@@ -154,15 +154,21 @@ def write_token_files(docs: DataFrame, path: str, config: str, end: int, limit:
     code = Code(code_lengths(frequencies, limit))
     spark.createDataFrame(pd.DataFrame({"token": np.arange(len(frequencies)), "length": code.lengths})).coalesce(1).write.parquet(f"{path}/lengths")
 
-    @F.pandas_udf("code binary, marks binary")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for each, n in batches:
-            parts = [code.encode(np.frombuffer(b"".join(each[i:i + 2000]), dtype), n[i:i + 2000].to_numpy())
-                     for i in range(0, len(n), 2000)]
-            yield pd.DataFrame({"code": [x for p in parts for x in p[0]], "marks": [x for p in parts for x in p[1]]})
-
-    (ids.select("doc_id", "n_tokens", encode("ids", "n_tokens").alias("c")).select("doc_id", "n_tokens", "c.*")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Each file gets a range of document ids, found from the ids alone.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = np.array(ids.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts)).astype(np.int64)
+
+    @F.pandas_udf("part int, code binary, marks binary")
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for doc, each, n in batches:
+            done = [code.encode(np.frombuffer(b"".join(each[i:i + 2000]), dtype), n[i:i + 2000].to_numpy())
+                    for i in range(0, len(n), 2000)]
+            yield pd.DataFrame({"part": np.searchsorted(bounds, doc.to_numpy()), "code": [x for p in done for x in p[0]],
+                                "marks": [x for p in done for x in p[1]]})
+
+    doc = F.coalesce("doc_id", F.lit(-(1 << 63)))  # documents without an id come first
+    (ids.select("doc_id", "n_tokens", encode(doc, "ids", "n_tokens").alias("c")).select("doc_id", "n_tokens", "c.*")
+     .repartitionById(parts, "part").drop("part").sortWithinPartitions("doc_id")
      .write.option("compression", "none").parquet(f"{path}/tokens"))
 
 
