@@ -102,6 +102,26 @@ def segment_keys(members: np.ndarray, scheme: int, n: int, wide: int) -> np.ndar
     return np.unique(mix(keys + mix(np.concatenate((np.arange(n), segment[near])).astype(np.uint64) + np.uint64(scheme << 32))))
 
 
+def parity(members: np.ndarray) -> list[int]:
+    """256 bits, each the parity of the members that hash to it.
+
+    Every member that only one of two sets has flips one bit, so the number of
+    unequal bits is never more than the number of such members.
+    """
+    odd = np.bincount((members & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes, shared members and parities of two sets (n, shared, parity; the second with _2) allow a link."""
+    n, n_2 = F.col("n"), F.col("n_2")
+    unequal = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_2")[i])) for i in range(1, 4)),
+                  F.bit_count(F.col("parity")[0].bitwiseXOR(F.col("parity_2")[0])))
+    return ((F.least(n, n_2) * 100 >= F.greatest(n, n_2) * percent)
+            & (F.least("shared", "shared_2") * (100 + percent) >= (n + n_2) * percent)
+            & (unequal * (100 + percent) <= (n + n_2) * (100 - percent)))
+
+
 def _alone(rows: DataFrame, node: str, members: str) -> DataFrame:
     """How many of each row's members no other row has: columns node, alone."""
     return (rows.select(node, F.explode(members).alias("member")).groupBy("member")
@@ -144,11 +164,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     if chosen.count() <= BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
 
-    @F.pandas_udf("n long, node long, members array<long>")
+    @F.pandas_udf("n long, node long, parity array<long>, members array<long>")
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([(len(x), _name(x), x.view(np.int64)) for x in ngram_sets(texts.fillna("").tolist(), n)],
-                               columns=["n", "node", "members"])
+            yield pd.DataFrame([(len(x), _name(x), parity(x), x.view(np.int64)) for x in ngram_sets(texts.fillna("").tolist(), n)],
+                               columns=["n", "node", "parity", "members"])
 
     (docs.join(chosen.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
      .select(whole("text").alias("s")).select("s.*").where("n > 0").dropDuplicates(["node"]).write.parquet(f"{path}/sets"))
@@ -166,7 +186,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
 
 def _links(sets: DataFrame, percent: int, path: str) -> DataFrame:
-    """Links (src, dst) that connect the same sets as all links between ``sets`` (node, n, members) do."""
+    """Links (src, dst) that connect the same sets as all links between ``sets`` (node, n, parity, members) do."""
     spark = sets.sparkSession
     largest = sets.agg(F.max("n")).first()[0] or 1
     ends = size_bands(percent, largest)
@@ -190,8 +210,8 @@ def _links(sets: DataFrame, percent: int, path: str) -> DataFrame:
     # Sets that still have too many members of their own can't link either.
     alone = F.coalesce("alone", F.lit(0))
     (sets.join(_alone(sets, "node", "members"), "node", "left").where(alone * 100 <= F.col("n") * (100 - percent))
-     .select("node", "n", (F.col("n") - alone).alias("shared"), F.explode(keys("n", "members")).alias("k"))
-     .select("node", "n", "shared", "k.*").write.parquet(f"{path}/keys"))
+     .select("node", "n", (F.col("n") - alone).alias("shared"), "parity", F.explode(keys("n", "members")).alias("k"))
+     .select("node", "n", "shared", "parity", "k.*").write.parquet(f"{path}/keys"))
     rows = spark.read.parquet(f"{path}/keys")
 
     def checked(pairs: DataFrame, to: str) -> DataFrame:
@@ -204,25 +224,24 @@ def _links(sets: DataFrame, percent: int, path: str) -> DataFrame:
         return spark.read.parquet(f"{path}/{to}")
 
     # Under each key, compare all with one set of the band that the key is for.
-    centres = (rows.groupBy("key").agg(F.min(F.when(F.col("large"), F.struct(-F.col("shared"), "node"))).alias("c"),
-                                       F.count("*").alias("times")).where("times > 1 AND c IS NOT NULL")
-               .select("key", F.col("c.node").alias("centre")))
+    kept = F.struct(-F.col("shared"), "node", "n", "shared", "parity")
+    centres = (rows.groupBy("key").agg(F.min(F.when(F.col("large"), kept)).alias("c"), F.count("*").alias("times"))
+               .where("times > 1 AND c IS NOT NULL")
+               .select("key", *(F.col(f"c.{name}").alias(f"{name}_2") for name in ("node", "n", "shared", "parity"))))
     met = rows.join(centres, "key")
-    first = checked(met.where("node <> centre").select(F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst")),
-                    "first")
+    ordered = (F.least("node", "node_2").alias("src"), F.greatest("node", "node_2").alias("dst"))
+    first = checked(met.where((F.col("node") != F.col("node_2")) & _may_link(percent)).select(*ordered), "first")
     groups = connected_components(sets.select(F.col("node").alias("id")), first)
 
     # Then compare what shares a key but isn't connected yet.
-    placed = met.select("key", "node", "n", "shared", "large").join(groups.withColumnRenamed("id", "node"), "node")
+    placed = met.select("key", "node", "n", "shared", "parity", "large").join(groups.withColumnRenamed("id", "node"), "node")
     apart = (placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("key"))
     placed.join(apart, "key", "left_semi").write.parquet(f"{path}/apart")
     left = spark.read.parquet(f"{path}/apart")
-    right = left.select("key", *(F.col(c).alias(f"{c}_2") for c in ("node", "n", "shared", "large", "component")))
-    needed = (F.col("n") + F.col("n_2")) * percent  # 100 + percent times the common members that a link needs
+    right = left.select("key", *(F.col(c).alias(f"{c}_2") for c in ("node", "n", "shared", "parity", "large", "component")))
     pairs = left.join(right, (left["key"] == right["key"]) & (F.col("node") < F.col("node_2")) & (F.col("component") != F.col("component_2"))
-                      & (F.col("large") | F.col("large_2")) & (F.least("shared", "shared_2") * (100 + percent) >= needed)
-                      & (F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent))
-    return first.union(checked(pairs.select(F.col("node").alias("src"), F.col("node_2").alias("dst")), "second"))
+                      & (F.col("large") | F.col("large_2")) & _may_link(percent))
+    return first.union(checked(pairs.select(*ordered), "second"))
 
 
 def without_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
