@@ -7,43 +7,57 @@ here, never inferred from data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Wire keys of a report, in the order the publisher writes them.
 WIRE_FIELDS = ["Tag", "To", "From", "Timestamp", "Lat", "Lon", "Alt"]
 
-WIRE_SCHEMA = T.StructType([
-    T.StructField("Tag", T.StringType()),
-    T.StructField("To", T.StringType()),
-    T.StructField("From", T.StringType()),
-    T.StructField("Timestamp", T.StringType()),
-    T.StructField("Lat", T.DoubleType()),
-    T.StructField("Lon", T.DoubleType()),
-    T.StructField("Alt", T.DoubleType()),
-])
+TEXT_FIELDS = ("Tag", "To", "From", "Timestamp")
 
 # ISO-8601 UTC with milliseconds, the form reports are published in.
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def value_text(value: str | Column = "value") -> Column:
-    """The message bytes as UTF-8 text (null stays null)."""
+    """The message bytes as text; null for null and for bytes that aren't UTF-8."""
     c = F.col(value) if isinstance(value, str) else value
-    return F.decode(c, "UTF-8")
+    return F.try_validate_utf8(c.cast("string"))
+
+
+def whole_json(text: Column) -> Column:
+    """The one JSON value that a text consists of; null if anything is broken or follows it.
+
+    The parser stops after the first value.  Inside brackets of either kind,
+    whatever follows the value is an error.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(keyed.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def parse_report(text: Column) -> Column:
-    """Parse message text against the fixed wire schema.
+    """Parse message text to a struct of the wire fields, whose types are fixed.
 
     A null, empty, broken or non-object value gives all-null fields; a field
     of the wrong JSON type is null; a quoted ``"NaN"`` number is NaN.
     """
-    return F.from_json(text, WIRE_SCHEMA)
+    report = whole_json(text)
+
+    def field(name: str) -> Column:
+        value = F.try_variant_get(report, f"$.{name}", "variant")
+        kind, said = F.schema_of_variant(value), F.try_variant_get(report, f"$.{name}", "string")
+        if name in TEXT_FIELDS:
+            return F.when(kind == "STRING", said).alias(name)
+        number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+        return (F.when(number, F.try_variant_get(report, f"$.{name}", "double"))
+                .when((kind == "STRING") & (said == "NaN"), F.lit(float("nan"))).alias(name))
+
+    return F.struct(*map(field, WIRE_FIELDS))
 
 
 def parse_time(text: Column) -> Column:
-    """ISO-8601 text to a timestamp (no zone means UTC); unparseable gives null."""
-    return F.try_to_timestamp(text)
+    """ISO-8601 date and time to a timestamp (no zone means UTC); anything else gives null."""
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
 
 
 def decode_reports(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -98,9 +112,6 @@ def to_wire_fields(positions: DataFrame) -> DataFrame:
 
 def json_kind(text: Column) -> Column:
     """Classify message text: 'object', 'array', 'scalar' or 'invalid' (null in, null out)."""
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
-    return (F.when(text.isNull(), F.lit(None).cast("string"))
-            .when(F.json_object_keys(text).isNotNull(), F.lit("object"))
-            .when(F.json_array_length(text).isNotNull(), F.lit("array"))
-            .when(F.json_object_keys(wrapped).isNotNull(), F.lit("scalar"))
-            .otherwise(F.lit("invalid")))
+    kind = F.schema_of_variant(whole_json(text))
+    return (F.when(text.isNull(), F.lit(None).cast("string")).when(kind.isNull(), "invalid")
+            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("scalar"))

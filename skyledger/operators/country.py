@@ -13,13 +13,15 @@ _INDEXES: dict[tuple, PlaceIndex] = {}
 def place_index(spark: SparkSession, data_dir: str, level: int | None = None) -> PlaceIndex:
     """The nearest-place index of the gazetteer in ``data_dir``.
 
-    Built once per session and gazetteer, then reused by every job in the
-    session: it is a pure function of the gazetteer.
+    Built once per session and state of the gazetteer's files, then reused by
+    every job in the session.
     """
-    key = (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"), level)
+    places = read_places(spark, data_dir)
+    files = places.select("_metadata.file_path", "_metadata.file_modification_time").distinct().collect()
+    key = (spark.sparkContext.applicationId, frozenset(map(tuple, files)), level)
     idx = _INDEXES.get(key)
     if idx is None:
-        idx = build_place_index(spark, populated_places(read_places(spark, data_dir)), level=level)
+        idx = build_place_index(spark, populated_places(places), level=level)
         _INDEXES[key] = idx
     return idx
 

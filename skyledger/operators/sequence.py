@@ -1,83 +1,52 @@
-"""Per-flight sequences that stay balanced when one call sign is huge.
-
-Many questions look at each report next to the one before it in the same
-flight: path length, speed, altitude rate, border crossings, pauses.  A plain
-``Window.partitionBy(tag)`` sends every report of a call sign to one task, and
-placeholder call signs can hold a large share of all rows.  Here the rows are
-range-partitioned on (key, order...) instead, so a hot key is cut into several
-balanced slices by time.  Inside each slice an ordinary window gives the
-predecessor; only the first row of each (slice, key) needs the last row of the
-previous slice, which comes from a small per-slice summary.
+"""Each row next to the one before it, and running sums, when one key is huge.
+
+A plain ``Window.partitionBy(tag)`` sends every report of a call sign to one
+task, and placeholder call signs hold a large share of all rows.  Here a key is
+cut into chunks by a column expression that never falls along the order, such
+as the date of a timestamp.  A window works inside each chunk, and one summary
+row per chunk carries the state of the chunks before it.  Chunks depend on the
+values alone, so the result is the same however Spark partitions or retries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-_PID = "_seq_part"
-_RN = "_seq_rn"
-
-
-def _partitions(df: DataFrame, n: int | None) -> int:
-    if n:
-        return n
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-
-
-def _key_eq(left: DataFrame, right: DataFrame, key: str, rkey: str) -> Column:
-    return left[key].eqNullSafe(right[rkey])
 
+def _with_summary(rows: DataFrame, key: str, summary: DataFrame) -> DataFrame:
+    """Join the summary (_key, _chunk2, ...) of each row's chunk."""
+    return rows.join(summary, rows[key].eqNullSafe(summary["_key"]) & rows["_chunk"].eqNullSafe(summary["_chunk2"]), "left")
 
-def sliced(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition on (key, order) and tag each row with its slice id.
 
-    Rows of one key occupy consecutive slices, in order.
-    """
-    n = _partitions(df, partitions)
-    return df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]) \
-             .withColumn(_PID, F.spark_partition_id())
-
-
-def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str],
-                  prefix: str = "prev_", partitions: int | None = None) -> DataFrame:
-    """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous
-    row of the same ``key`` in ``order`` (null on a key's first row).
+def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], chunk: Column | None = None,
+                  prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row of the same ``key``.
 
     ``order`` must make rows of one key totally ordered (end it with a unique
-    id).  Null keys form one key.
+    id).  A key's first row gets nulls; null keys form one key.  ``chunk`` must
+    never fall along ``order``; without it a key is one chunk.
     """
-    s = sliced(df, key, order, partitions)
-    w = Window.partitionBy(_PID, key).orderBy(*order)
-    inner = s.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carry],
-                     F.row_number().over(w).alias(_RN))
-    # Last row of every (slice, key), offered to the next slice.
-    last = (s.groupBy(_PID, key)
-            .agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_seq_last"))
-            .select((F.col(_PID) + 1).alias("_seq_next"), F.col(key).alias("_seq_key"), "_seq_last"))
-    firsts = inner.where(F.col(_RN) == 1)
-    fixed = firsts.join(last, (firsts[_PID] == last["_seq_next"]) & _key_eq(firsts, last, key, "_seq_key"),
-                        "left")
-    fixed = fixed.select(*[fixed[c] for c in s.columns],
-                         *[F.col("_seq_last")[c].alias(prefix + c) for c in carry],
-                         fixed[_RN])
-    rest = inner.where(F.col(_RN) > 1)
-    return rest.unionByName(fixed).drop(_PID, _RN)
-
-
-def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` per ``key`` in ``order``
-    (inclusive of the current row), without gathering a key in one task."""
-    s = sliced(df, key, order, partitions)
-    w = Window.partitionBy(_PID, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    inner = s.withColumn("_seq_local", F.sum(value).over(w))
-    totals = s.groupBy(_PID, key).agg(F.sum(value).alias("_seq_total"))
-    # Offset of each (slice, key): the totals of the same key in earlier slices.
-    wk = Window.partitionBy(key).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(F.col(_PID).alias("_seq_p"), F.col(key).alias("_seq_key"),
-                            F.coalesce(F.sum("_seq_total").over(wk), F.lit(0)).alias("_seq_off"))
-    joined = inner.join(offsets, (inner[_PID] == offsets["_seq_p"]) & _key_eq(inner, offsets, key, "_seq_key"),
-                        "left")
-    return joined.select(*[joined[c] for c in s.columns],
-                         (joined["_seq_local"] + F.coalesce(joined["_seq_off"], F.lit(0))).alias(out)
-                         ).drop(_PID)
+    rows = df.withColumn("_chunk", F.lit(0) if chunk is None else chunk)
+    inside = Window.partitionBy(key, "_chunk").orderBy(*order)
+    found = rows.withColumn("_prev", F.lag(F.struct(*carry)).over(inside))
+    previous = F.col("_prev")
+    if chunk is not None:
+        last = rows.groupBy(F.col(key).alias("_key"), F.col("_chunk").alias("_chunk2")).agg(
+            F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+        before = last.withColumn("_before", F.lag("_last").over(Window.partitionBy("_key").orderBy("_chunk2"))).drop("_last")
+        found, previous = _with_summary(found, key, before), F.coalesce("_prev", "_before")
+    return found.select(*(F.col(f"`{c}`") for c in df.columns), *(previous[c].alias(prefix + c) for c in carry))
+
+
+def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str, chunk: Column | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``key`` up to and with this one in ``order``."""
+    rows = df.withColumn("_chunk", F.lit(0) if chunk is None else chunk)
+    so_far = lambda of, last: of.rowsBetween(Window.unboundedPreceding, last)
+    found = rows.withColumn("_inside", F.sum(value).over(so_far(Window.partitionBy(key, "_chunk").orderBy(*order), 0)))
+    total = F.col("_inside")
+    if chunk is not None:
+        sums = rows.groupBy(F.col(key).alias("_key"), F.col("_chunk").alias("_chunk2")).agg(F.sum(value).alias("_sum"))
+        earlier = F.sum("_sum").over(so_far(Window.partitionBy("_key").orderBy("_chunk2"), -1))
+        found = _with_summary(found, key, sums.withColumn("_earlier", earlier).drop("_sum"))
+        total = F.when(F.col("_inside").isNull(), F.col("_earlier")).otherwise(F.col("_inside") + F.coalesce("_earlier", F.lit(0)))
+    return found.select(*(F.col(f"`{c}`") for c in df.columns), total.alias(out))

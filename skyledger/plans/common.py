@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from skyledger.functions.geo import valid_coordinates
 from skyledger.operators.country import place_index, with_country
-from skyledger.session import ensure_utc, new_work_dir
+from skyledger.session import ensure_utc
 from skyledger.sources import read_positions
 
 
@@ -20,25 +20,13 @@ def valid_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions(spark, data_dir).where(valid_coordinates("lat", "lon"))
 
 
-_LOCATED: dict[tuple, str] = {}
-
-
 def located_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid stored reports with country, nearest place_id and distance_km.
 
-    The nearest-place join runs once per session and history; the result is
-    written under the checkpoint folder (cutting its lineage) and every
-    country query reads it, like a materialised view of the history.
+    Nothing is stored: each query reads just the columns that it needs.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    path = _LOCATED.get(key)
-    if path is None:
-        located = with_country(valid_positions(spark, data_dir), place_index(spark, data_dir),
-                               keep_place=True, distance_km="distance_km")
-        path = new_work_dir(spark, "located-history")
-        located.write.mode("overwrite").parquet(path)
-        _LOCATED[key] = path
-    return spark.read.parquet(path)
+    return with_country(valid_positions(spark, data_dir), place_index(spark, data_dir),
+                        keep_place=True, distance_km="distance_km")
 
 
 def located_positions(spark: SparkSession, data_dir: str, timed: bool = False) -> DataFrame:

@@ -186,11 +186,12 @@ def tag_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_history_by_day(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the history partitioned by UTC report date and return the written table.
 
-    A rerun on the same target replaces the earlier output.
+    A rerun on the same target replaces the earlier output.  Days are gathered
+    so that files stay few; Spark splits a busy day into several tasks and files.
     """
     target = target or new_work_dir(spark, "history-by-day")
     pos = positions(spark, data_dir).withColumn("report_date", F.to_date("timestamp"))
-    pos.repartition("report_date").write.mode("overwrite").partitionBy("report_date").parquet(target)
+    pos.hint("rebalance", "report_date").write.mode("overwrite").partitionBy("report_date").parquet(target)
     return spark.read.parquet(target).select("position_id", "tag", "to", "from", "timestamp", "lat", "lon",
                                              "alt", "report_date")
 

@@ -21,16 +21,20 @@ def _seconds_between(later: str, earlier: str):
     return (F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))) / 1e6
 
 
+def _moved():
+    """Whether a report has a predecessor over another country; a missing code is a country like any other."""
+    return F.col("prev_timestamp").isNotNull() & ~F.col("prev_country").eqNullSafe(F.col("country"))
+
+
 def _located_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     located = located_positions(spark, data_dir, timed=True)
     return with_previous(located.select("tag", "position_id", "timestamp", "country"),
-                         "tag", ORDER, ["country", "timestamp"])
+                         "tag", ORDER, ["country", "timestamp"], F.to_date("timestamp"))
 
 
 def border_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between countries along each flight, counted per ordered country pair."""
-    moves = _located_sequence(spark, data_dir).where(
-        F.col("prev_country").isNotNull() & (F.col("prev_country") != F.col("country")))
+    moves = _located_sequence(spark, data_dir).where(_moved())
     moves = moves.select(F.col("prev_country").alias("from_country"), F.col("country").alias("to_country"), "tag")
     per_flight = moves.groupBy("from_country", "to_country", "tag").agg(F.count(F.lit(1)).alias("n"))
     return (per_flight.groupBy("from_country", "to_country")
@@ -40,7 +44,7 @@ def border_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_country_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries each flight was seen over, in time order, repeats collapsed."""
     seq = _located_sequence(spark, data_dir)
-    heads = seq.where(F.col("prev_country").isNull() | (F.col("prev_country") != F.col("country")))
+    heads = seq.where(F.col("prev_timestamp").isNull() | _moved())
     runs = (heads.groupBy("tag")
             .agg(F.array_sort(F.collect_list(F.struct("timestamp", "position_id", "country"))).alias("runs")))
     counts = seq.groupBy("tag").agg(F.count(F.lit(1)).alias("reports"))
@@ -52,19 +56,17 @@ def country_dwell_time(spark: SparkSession, data_dir: str, max_gap_seconds: floa
     """Time each flight spent over each country, summed over short same-country gaps."""
     seq = _located_sequence(spark, data_dir)
     gap = _seconds_between("timestamp", "prev_timestamp")
-    add = F.when((F.col("prev_country") == F.col("country")) & (gap <= max_gap_seconds), gap).otherwise(0.0)
+    add = F.when(F.col("prev_country").eqNullSafe(F.col("country")) & (gap <= max_gap_seconds), gap).otherwise(0.0)
     return seq.groupBy("tag", "country").agg(F.sum(add).cast("double").alias("dwell_seconds"))
 
 
 def country_crossing_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of countries linked, directly or through others, by flights crossing between them."""
     seq = _located_sequence(spark, data_dir)
-    edges = (seq.where(F.col("prev_country").isNotNull() & (F.col("prev_country") != F.col("country")))
-             .select(F.least("prev_country", "country").alias("src"),
-                     F.greatest("prev_country", "country").alias("dst")).distinct())
-    nodes = seq.select(F.col("country").alias("id")).distinct()
-    cc = connected_components(nodes, edges)
-    return cc.select(F.col("id").alias("country"), "component")
+    name = lambda c: F.coalesce(c, F.lit("\0"))  # vertices need a name; this one stands for a missing code
+    edges = seq.where(_moved()).select(name("prev_country").alias("src"), name("country").alias("dst")).distinct()
+    found = connected_components(seq.select(name("country").alias("id")).distinct(), edges)
+    return found.select(F.nullif("id", F.lit("\0")).alias("country"), F.nullif("component", F.lit("\0")).alias("component"))
 
 
 def flight_track_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def flight_track_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(alt_ok, F.col("alt"))).alias("max_alt"))
     track = pos.where(valid_coordinates() & F.col("timestamp").isNotNull()) \
                .select("tag", "position_id", "timestamp", "lat", "lon")
-    legs = with_previous(track, "tag", ORDER, ["lat", "lon"])
+    legs = with_previous(track, "tag", ORDER, ["lat", "lon"], F.to_date("timestamp"))
     leg_km = F.when(F.col("prev_lat").isNotNull(), great_circle_km("prev_lat", "prev_lon", "lat", "lon"))
     path = legs.groupBy(F.col("tag").alias("ptag")).agg(F.coalesce(F.sum(leg_km), F.lit(0.0)).alias("path_km"))
     out = base.join(path, base["tag"].eqNullSafe(path["ptag"]), "left")
@@ -91,11 +93,11 @@ def flight_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
     """Split each call sign's reports into flights at pauses longer than the gap."""
     timed = positions(spark, data_dir).where(F.col("timestamp").isNotNull()) \
                                       .select("tag", "position_id", "timestamp")
-    seq = with_previous(timed, "tag", ORDER, ["timestamp"])
+    seq = with_previous(timed, "tag", ORDER, ["timestamp"], F.to_date("timestamp"))
     starts = seq.withColumn("_start", F.when(
         F.col("prev_timestamp").isNull()
         | (_seconds_between("timestamp", "prev_timestamp") > gap_minutes * 60), 1).otherwise(0))
-    numbered = running_sum(starts, "tag", ORDER, "_start", "session")
+    numbered = running_sum(starts, "tag", ORDER, "_start", "session", F.to_date("timestamp"))
     return (numbered.groupBy("tag", F.col("session").cast("int").alias("session"))
             .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
                  F.count(F.lit(1)).alias("reports")))
@@ -105,7 +107,7 @@ def speed_outliers(spark: SparkSession, data_dir: str, max_kmh: float = 1500.0)
     """Reports implying an impossible ground speed from the same flight's previous report."""
     track = positions(spark, data_dir).where(valid_coordinates() & F.col("timestamp").isNotNull()) \
         .select("tag", "position_id", "timestamp", "lat", "lon")
-    legs = with_previous(track, "tag", ORDER, ["position_id", "timestamp", "lat", "lon"])
+    legs = with_previous(track, "tag", ORDER, ["position_id", "timestamp", "lat", "lon"], F.to_date("timestamp"))
     gap = _seconds_between("timestamp", "prev_timestamp")
     speed = great_circle_km("prev_lat", "prev_lon", "lat", "lon") / (F.col("gap_seconds") / 3600.0)
     legs = legs.where(F.col("prev_timestamp").isNotNull()).withColumn("gap_seconds", gap) \
@@ -120,7 +122,7 @@ def altitude_anomalies(spark: SparkSession, data_dir: str, max_alt: float = 6000
     rows = positions(spark, data_dir).where(
         F.col("timestamp").isNotNull() & F.col("alt").isNotNull() & ~F.isnan("alt")) \
         .select("tag", "position_id", "timestamp", "alt")
-    seq = with_previous(rows, "tag", ORDER, ["timestamp", "alt"])
+    seq = with_previous(rows, "tag", ORDER, ["timestamp", "alt"], F.to_date("timestamp"))
     gap_min = _seconds_between("timestamp", "prev_timestamp") / 60.0
     rate = F.when(F.col("prev_timestamp").isNotNull() & (gap_min > 0),
                   F.abs(F.col("alt") - F.col("prev_alt")) / gap_min)

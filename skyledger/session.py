@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -72,9 +73,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can look at a local folder."""
-    return path[5:] if path.startswith("file:") else path
+def share_package(spark: SparkSession) -> None:
+    """Let Spark's Python workers import this package from the folder where the driver found it.
+
+    On a cluster that has the package installed this changes nothing.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if root not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, (root, known)))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -86,4 +93,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["build_session", "ensure_utc", "checkpoint_root", "new_work_dir",
-           "path_exists", "local_path"]
+           "path_exists", "share_package"]

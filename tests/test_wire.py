@@ -28,6 +28,18 @@ def test_malformed_values(spark):
     assert all(g == (None, None, None) for g in got[5:])
 
 
+def test_values_that_only_look_right(spark):
+    # Made-up message values: bytes that aren't UTF-8, text after the object, wrong quotes and wrong types.
+    good = b'{"Tag":"A","Lat":1.0,"Timestamp":"2026-05-04T10:00:00"}'
+    values = [good, b'{"Tag":"\xff","Lat":1.0}', good + b" junk", good + b"}", b"{'Tag':'A','Lat':1.0}",
+              b'{"Tag":7,"To":{"x":1},"Lat":2}', b'{"Tag":"A","Timestamp":"12:30"}', b'{"Tag":"A","Alt":"Infinity"}']
+    rows = spark.createDataFrame(list(enumerate(map(bytearray, values))), "offset bigint, value binary")
+    found = to_reports(decode_reports(rows, keep=["offset"]), keep=["offset"]).orderBy("offset").collect()
+    assert [(r["tag"], r["lat"]) for r in found] == [("A", 1.0), *[(None, None)] * 4, (None, 2.0), ("A", None), ("A", None)]
+    assert [r["ts"] is not None for r in found] == [True] + [False] * 7
+    assert found[5]["destination"] is None and found[7]["alt"] is None
+
+
 def test_json_kinds(spark):
     values = ['{"a":1}', '[1]', '5', '"s"', 'nope', '{"a":', None]
     df = spark.createDataFrame([(v,) for v in values], "t string")
