@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.llm import packing, passage_quality, quality_rules, similar_documents
 from skyledger.llm.queries import END, tokenizer
-from skyledger.session import new_work_dir
+from skyledger.session import new_work_dir, share_package
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,6 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``; each result is stored before the next stage reads it."""
+    share_package(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         path = new_work_dir(spark, name.replace(" ", "-"))
