@@ -32,8 +32,8 @@ from skyledger.session import new_work_dir
 BROADCAST_ROWS = 2_000_000  # ids that may go to every task
 
 
-def ngram_sets(texts: list[str], n: int) -> Iterator[np.ndarray]:
-    """The set of hashed word n-grams of each text; A-Z count as a-z.
+def ngram_sets(texts: list[str], n: int) -> Iterator[list[np.ndarray]]:
+    """The set of hashed word n-grams of each text, in lists for a few texts each; A-Z count as a-z.
 
     A text of fewer words has its whole row of words as the only member, one
     without words has none.
@@ -43,16 +43,17 @@ def ngram_sets(texts: list[str], n: int) -> Iterator[np.ndarray]:
         grams = np.zeros(max(0, len(words) - n + 1), np.uint64)
         for k in range(n):
             grams = mix(grams + words[k:k + len(grams)])
-        begin = 0
+        sets, begin = [], 0
         for count in counts.tolist():
             if count >= n:
-                yield np.unique(grams[begin:begin + count - n + 1])
+                sets.append(np.unique(grams[begin:begin + count - n + 1]))
             else:
                 whole = np.zeros(min(count, 1), np.uint64)
                 for word in words[begin:begin + count]:
                     whole = mix(whole + word)
-                yield whole
+                sets.append(whole)
             begin += count
+        yield sets
 
 
 def _name(members: np.ndarray) -> int:
@@ -147,8 +148,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         limit = np.uint64(int(share * (2 ** 64 - 2 ** 11)))
         for texts in batches:
-            yield pd.DataFrame([(len(x), _name(x), x[:np.searchsorted(x, limit)].view(np.int64))
-                                for x in ngram_sets(texts.fillna("").tolist(), n)], columns=["n", "node", "slice"])
+            for sets in ngram_sets(texts.fillna("").tolist(), n):
+                yield pd.DataFrame([(len(x), _name(x), x[:np.searchsorted(x, limit)].view(np.int64)) for x in sets],
+                                   columns=["n", "node", "slice"])
 
     docs = docs.select("doc_id", "text")
     docs.select("doc_id", described("text").alias("d")).select("doc_id", "d.*").write.parquet(f"{path}/documents")
@@ -167,12 +169,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     @F.pandas_udf("n long, node long, parity array<long>, members array<long>")
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([(len(x), _name(x), parity(x), x.view(np.int64)) for x in ngram_sets(texts.fillna("").tolist(), n)],
-                               columns=["n", "node", "parity", "members"])
+            for sets in ngram_sets(texts.fillna("").tolist(), n):
+                yield pd.DataFrame([(len(x), _name(x), parity(x), x.view(np.int64)) for x in sets],
+                                   columns=["n", "node", "parity", "members"])
 
     (docs.join(chosen.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-     .select(whole("text").alias("s")).select("s.*").where("n > 0").dropDuplicates(["node"]).write.parquet(f"{path}/sets"))
-    sets = spark.read.parquet(f"{path}/sets")
+     .select(whole("text").alias("s")).select("s.*").dropDuplicates(["node"]).write.parquet(f"{path}/sets"))
+    sets = spark.read.parquet(f"{path}/sets").where("n > 0")  # a filter before the write would run the function twice
 
     edges = _links(sets, percent, path)
     nodes = sets.select(F.col("node").alias("id"))
