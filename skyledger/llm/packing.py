@@ -86,13 +86,12 @@ def pack_documents(docs: DataFrame, config: str, end: int, capacity: int) -> Dat
                 rows.append((len(ids), [zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:])]))
             yield pd.DataFrame(rows, columns=["n", "crcs"])
 
-    first = F.pmod(F.col("n") - 1, F.lit(capacity)) + 1
     path = new_work_dir(docs.sparkSession, "pieces")
-    (docs.select("doc_id", measure("text").alias("m")).select("doc_id", "m.*")
-     .select("doc_id", first.alias("first"), F.posexplode("crcs").alias("piece", "ids_crc32"))
-     .select("doc_id", "piece", F.when(F.col("piece") == 0, 0).otherwise(F.col("first") + (F.col("piece") - 1) * capacity)
-             .cast("long").alias("start"), F.when(F.col("piece") == 0, F.col("first")).otherwise(capacity).cast("long").alias("length"),
-             "ids_crc32", F.xxhash64("doc_id", "piece", "ids_crc32").alias("item"))
-     .write.parquet(path))
-    return (pack(docs.sparkSession.read.parquet(path), capacity)
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"))
+    docs.select("doc_id", measure("text").alias("m")).select("doc_id", "m.*").write.parquet(path)
+    first = F.pmod(F.col("n") - 1, F.lit(capacity)) + 1
+    pieces = (docs.sparkSession.read.parquet(path).select("doc_id", first.alias("first"), F.posexplode("crcs").alias("piece", "ids_crc32"))
+              .select("doc_id", "piece", F.when(F.col("piece") == 0, 0).otherwise(F.col("first") + (F.col("piece") - 1) * capacity)
+                      .cast("long").alias("start"),
+                      F.when(F.col("piece") == 0, F.col("first")).otherwise(capacity).cast("long").alias("length"),
+                      "ids_crc32", F.xxhash64("doc_id", "piece", "ids_crc32").alias("item")))
+    return pack(pieces, capacity).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

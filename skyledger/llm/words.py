@@ -52,7 +52,7 @@ class WordIds:
     last time are forgotten, so the memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 600_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 400_000):
         self.encode, self.most = encode, most
         self.codes: dict = {}
         self.start, self.count, self.again = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(1024, bool)
