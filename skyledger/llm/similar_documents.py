@@ -103,13 +103,13 @@ def segment_keys(members: np.ndarray, scheme: int, n: int, wide: int) -> np.ndar
     return np.unique(mix(keys + mix(np.concatenate((np.arange(n), segment[near])).astype(np.uint64) + np.uint64(scheme << 32))))
 
 
-def parity(members: np.ndarray) -> list[int]:
-    """256 bits, each the parity of the members that hash to it.
+def parity(members: np.ndarray, bits: int = 256) -> list[int]:
+    """A row of bits, each the parity of the members that hash to it.
 
     Every member that only one of two sets has flips one bit, so the number of
     unequal bits is never more than the number of such members.
     """
-    odd = np.bincount((members & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -123,6 +123,11 @@ def _may_link(percent: int) -> Column:
             & (unequal * (100 + percent) <= (n + n_2) * (100 - percent)))
 
 
+def _sent_if_small(ids: DataFrame) -> DataFrame:
+    """Stored ids, to be sent to every task if their number allows it; else joins shuffle."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def _alone(rows: DataFrame, node: str, members: str) -> DataFrame:
     """How many of each row's members no other row has: columns node, alone."""
     return (rows.select(node, F.explode(members).alias("member")).groupBy("member")
@@ -163,15 +168,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     (copies.join(lonely, "node", "left").where(F.coalesce("alone", F.lit(0)) * 100 <= F.col("n") * (100 - percent))
      .select("doc_id").distinct().write.parquet(f"{path}/chosen"))
     chosen = spark.read.parquet(f"{path}/chosen")
-    if chosen.count() <= BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
+    chosen = _sent_if_small(chosen)
 
-    @F.pandas_udf("n long, node long, parity array<long>, members array<long>")
+    @F.pandas_udf("n long, node long, parity array<long>, wide array<long>, members array<long>")
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             for sets in ngram_sets(texts.fillna("").tolist(), n):
-                yield pd.DataFrame([(len(x), _name(x), parity(x), x.view(np.int64)) for x in sets],
-                                   columns=["n", "node", "parity", "members"])
+                yield pd.DataFrame([(len(x), _name(x), parity(x), parity(x, 2048), x.view(np.int64)) for x in sets],
+                                   columns=["n", "node", "parity", "wide", "members"])
 
     (docs.join(chosen.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
      .select(whole("text").alias("s")).select("s.*").dropDuplicates(["node"]).write.parquet(f"{path}/sets"))
@@ -189,7 +193,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
 
 def _links(sets: DataFrame, percent: int, path: str) -> DataFrame:
-    """Links (src, dst) that connect the same sets as all links between ``sets`` (node, n, parity, members) do."""
+    """Links (src, dst) that connect the same sets as all links between ``sets`` (node, n, parity, wide, members) do."""
     spark = sets.sparkSession
     largest = sets.agg(F.max("n")).first()[0] or 1
     ends = size_bands(percent, largest)
@@ -218,11 +222,18 @@ def _links(sets: DataFrame, percent: int, path: str) -> DataFrame:
     rows = spark.read.parquet(f"{path}/keys")
 
     def checked(pairs: DataFrame, to: str) -> DataFrame:
-        """The pairs (src, dst) that are links, stored under ``to``."""
-        side = lambda name: sets.select(F.col("node").alias(name), F.col("members").alias(f"{name}_members"))
+        """The pairs (src, dst) that are links, stored under ``to``.
+
+        Wide parities leave hardly any other pair, so few sets have to travel.
+        """
+        side = lambda name, *of: sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in of))
+        flips = F.zip_with("src_wide", "dst_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        unequal = F.aggregate(flips, F.lit(0), lambda a, b: a + b)
+        near = (pairs.distinct().join(side("src", "n", "wide"), "src").join(side("dst", "n", "wide"), "dst")
+                .where(unequal * (100 + percent) <= (F.col("src_n") + F.col("dst_n")) * (100 - percent)).select("src", "dst"))
         common = F.size(F.array_intersect("src_members", "dst_members"))
         union = F.size("src_members") + F.size("dst_members") - common
-        (pairs.distinct().join(side("src"), "src").join(side("dst"), "dst").where(100 * common >= percent * union)
+        (near.join(side("src", "members"), "src").join(side("dst", "members"), "dst").where(100 * common >= percent * union)
          .select("src", "dst").write.parquet(f"{path}/{to}"))
         return spark.read.parquet(f"{path}/{to}")
 
@@ -256,8 +267,8 @@ def without_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     path = new_work_dir(docs.sparkSession, "groups")
     found.where("doc_id IS NOT NULL").select("doc_id", "component_id").write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
-    gone = found.where("component_id < doc_id").select("doc_id")
-    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    gone = _sent_if_small(found.where("component_id < doc_id").select("doc_id"))
+    repeated = _sent_if_small(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     kept = docs.join(gone, "doc_id", "left_anti")
     return (kept.join(repeated, "doc_id", "left_anti")
             .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns))
