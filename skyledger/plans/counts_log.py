@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.operators.sequence import with_previous
+from skyledger.plans.countries import history_country_counts
+from skyledger.session import new_work_dir
 from skyledger.sources import read_count_updates, read_country_names, read_places
 
 
@@ -21,14 +23,24 @@ def compact_counts(updates: DataFrame) -> DataFrame:
             .select("_id", "r.Country", "r.Count", "batch_id"))
 
 
-def current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the count-sink log into one current row per key."""
-    return compact_counts(read_count_updates(spark, data_dir))
+def current_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Compact the count-sink log into a stored table with one current row per key.
+
+    A rerun on the same target replaces the earlier rows.
+    """
+    target = target or new_work_dir(spark, "current-counts")
+    compact_counts(read_count_updates(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
-def write_current_counts(current: DataFrame, target: str) -> None:
-    """Store the current rows as a keyed table, replacing earlier content."""
-    current.write.mode("overwrite").parquet(target)
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed live counts beside a fresh recount of the stored history, per country; a side without it gives 0."""
+    landed = compact_counts(read_count_updates(spark, data_dir)).select(
+        F.col("_id").alias("country"), F.col("Count").alias("landed"), F.lit(0).alias("recounted"))
+    recounted = history_country_counts(spark, data_dir).select("country", F.lit(0).alias("landed"), F.col("flights").alias("recounted"))
+    return (landed.unionByName(recounted).groupBy("country")
+            .agg(F.sum("landed").alias("landed"), F.sum("recounted").alias("recounted"))
+            .withColumn("difference", F.col("landed") - F.col("recounted")))
 
 
 def with_display_names(counts: DataFrame, names: DataFrame) -> DataFrame:
@@ -44,7 +56,7 @@ def with_display_names(counts: DataFrame, names: DataFrame) -> DataFrame:
 
 def chart_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current per-country counts with display names, ready for the bubble chart."""
-    return with_display_names(current_counts(spark, data_dir), read_country_names(spark, data_dir))
+    return with_display_names(compact_counts(read_count_updates(spark, data_dir)), read_country_names(spark, data_dir))
 
 
 def count_log_monotonicity(spark: SparkSession, data_dir: str) -> DataFrame:
