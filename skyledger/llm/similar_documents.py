@@ -128,6 +128,18 @@ def _sent_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _one_each(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """One row for each ``key`` of a stored table.  Only rows whose key repeats are shuffled."""
+    repeated = _sent_if_small(_stored(rows.groupBy(key).count().where("count > 1").select(key), f"{path}-repeated"))
+    once = _stored(rows.join(repeated, key, "left_semi").dropDuplicates([key]), f"{path}-once")
+    return rows.join(repeated, key, "left_anti").unionByName(once)
+
+
 def _alone(rows: DataFrame, node: str, members: str) -> DataFrame:
     """How many of each row's members no other row has: columns node, alone."""
     return (rows.select(node, F.explode(members).alias("member")).groupBy("member")
@@ -178,12 +190,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
                                    columns=["n", "node", "parity", "wide", "members"])
 
     (docs.join(chosen.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-     .select(whole("text").alias("s")).select("s.*").dropDuplicates(["node"]).write.parquet(f"{path}/sets"))
+     .select(whole("text").alias("s")).select("s.*").write.parquet(f"{path}/sets"))
     sets = spark.read.parquet(f"{path}/sets").where("n > 0")  # a filter before the write would run the function twice
 
-    edges = _links(sets, percent, path)
-    nodes = sets.select(F.col("node").alias("id"))
-    groups = connected_components(nodes, edges).withColumnRenamed("id", "node")
+    groups = _groups(_one_each(sets, "node", f"{path}/sets"), percent, path)
     named = all_docs.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node")
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     found = named.join(least, "component").select("node", "component_id")
@@ -192,9 +202,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _links(sets: DataFrame, percent: int, path: str) -> DataFrame:
-    """Links (src, dst) that connect the same sets as all links between ``sets`` (node, n, parity, wide, members) do."""
-    spark = sets.sparkSession
+def _groups(sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """The groups (node, component) that all links between ``sets`` (node, n, parity, wide, members) form."""
     largest = sets.agg(F.max("n")).first()[0] or 1
     ends = size_bands(percent, largest)
     band = lambda size: int(np.searchsorted(ends, size))
@@ -216,46 +225,55 @@ def _links(sets: DataFrame, percent: int, path: str) -> DataFrame:
 
     # Sets that still have too many members of their own can't link either.
     alone = F.coalesce("alone", F.lit(0))
-    (sets.join(_alone(sets, "node", "members"), "node", "left").where(alone * 100 <= F.col("n") * (100 - percent))
-     .select("node", "n", (F.col("n") - alone).alias("shared"), "parity", F.explode(keys("n", "members")).alias("k"))
-     .select("node", "n", "shared", "parity", "k.*").write.parquet(f"{path}/keys"))
-    rows = spark.read.parquet(f"{path}/keys")
+    lonely = _sent_if_small(_stored(_alone(sets, "node", "members"), f"{path}/alone"))
+    rows = _stored(sets.join(lonely, "node", "left").where(alone * 100 <= F.col("n") * (100 - percent))
+                   .select("node", "n", (F.col("n") - alone).alias("shared"), "parity", F.explode(keys("n", "members")).alias("k"))
+                   .select("node", "n", "shared", "parity", "k.*"), f"{path}/keys")
 
     def checked(pairs: DataFrame, to: str) -> DataFrame:
         """The pairs (src, dst) that are links, stored under ``to``.
 
-        Wide parities leave hardly any other pair, so few sets have to travel.
+        Wide parities leave hardly any other pair, and only sets of these pairs travel.
         """
         side = lambda name, *of: sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in of))
         flips = F.zip_with("src_wide", "dst_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
         unequal = F.aggregate(flips, F.lit(0), lambda a, b: a + b)
-        near = (pairs.distinct().join(side("src", "n", "wide"), "src").join(side("dst", "n", "wide"), "dst")
-                .where(unequal * (100 + percent) <= (F.col("src_n") + F.col("dst_n")) * (100 - percent)).select("src", "dst"))
+        near = _stored(pairs.distinct().join(side("src", "n", "wide"), "src").join(side("dst", "n", "wide"), "dst")
+                       .where(unequal * (100 + percent) <= (F.col("src_n") + F.col("dst_n")) * (100 - percent))
+                       .select("src", "dst"), f"{path}/{to}-near")
+        ends = {name: _sent_if_small(_stored(near.select(name).distinct(), f"{path}/{to}-{name}")) for name in ("src", "dst")}
+        members = {name: side(name, "members").join(ids, name, "left_semi") for name, ids in ends.items()}
         common = F.size(F.array_intersect("src_members", "dst_members"))
         union = F.size("src_members") + F.size("dst_members") - common
-        (near.join(side("src", "members"), "src").join(side("dst", "members"), "dst").where(100 * common >= percent * union)
-         .select("src", "dst").write.parquet(f"{path}/{to}"))
-        return spark.read.parquet(f"{path}/{to}")
+        return _stored(near.join(members["src"], "src").join(members["dst"], "dst").where(100 * common >= percent * union)
+                       .select("src", "dst"), f"{path}/{to}")
 
     # Under each key, compare all with one set of the band that the key is for.
     kept = F.struct(-F.col("shared"), "node", "n", "shared", "parity")
     centres = (rows.groupBy("key").agg(F.min(F.when(F.col("large"), kept)).alias("c"), F.count("*").alias("times"))
                .where("times > 1 AND c IS NOT NULL")
                .select("key", *(F.col(f"c.{name}").alias(f"{name}_2") for name in ("node", "n", "shared", "parity"))))
-    met = rows.join(centres, "key")
+    met = _stored(rows.join(centres, "key"), f"{path}/met")
     ordered = (F.least("node", "node_2").alias("src"), F.greatest("node", "node_2").alias("dst"))
     first = checked(met.where((F.col("node") != F.col("node_2")) & _may_link(percent)).select(*ordered), "first")
-    groups = connected_components(sets.select(F.col("node").alias("id")), first)
+    groups = connected_components(sets.select(F.col("node").alias("id")), first).withColumnRenamed("id", "node")
 
     # Then compare what shares a key but isn't connected yet.
-    placed = met.select("key", "node", "n", "shared", "parity", "large").join(groups.withColumnRenamed("id", "node"), "node")
+    placed = met.select("key", "node", "n", "shared", "parity", "large").join(groups, "node")
     apart = (placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("key"))
-    placed.join(apart, "key", "left_semi").write.parquet(f"{path}/apart")
-    left = spark.read.parquet(f"{path}/apart")
+    left = _stored(placed.join(apart, "key", "left_semi"), f"{path}/apart")
     right = left.select("key", *(F.col(c).alias(f"{c}_2") for c in ("node", "n", "shared", "parity", "large", "component")))
     pairs = left.join(right, (left["key"] == right["key"]) & (F.col("node") < F.col("node_2")) & (F.col("component") != F.col("component_2"))
                       & (F.col("large") | F.col("large_2")) & _may_link(percent))
-    return first.union(checked(pairs.select(*ordered), "second"))
+    second = checked(pairs.select(*ordered), "second")
+
+    # These links join whole groups, so only the groups are followed further.
+    of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+    between = _stored(second.join(of("src"), "src").join(of("dst"), "dst")
+                      .select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")).distinct(), f"{path}/between")
+    joined = connected_components(between.select(F.col("src").alias("id")).union(between.select("dst")), between)
+    return (groups.join(joined.select(F.col("id").alias("component"), F.col("component").alias("whole")), "component", "left")
+            .select("node", F.coalesce("whole", "component").alias("component")))
 
 
 def without_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
