@@ -14,12 +14,10 @@ exact.  This module does all the searching on the static (gazetteer) side:
     distance from ``o`` to its nearest place, the nearest place of any point
     of the cell lies within ``d0 + 2r`` of ``o`` (triangle inequality).  Those
     places are the cell's *candidates*.
-3.  Candidates are found by blocks of 3x3x3 buckets around the cell, first at
-    the cell's own size and then at coarser sizes for cells still unresolved.
-    A block of bucket size ``H`` holds every place within ``H + h/2`` of
-    ``o``, so once ``d0 + 2r`` fits inside that distance the candidate list is
-    complete.  Each round touches only the unresolved cells; the coarsest
-    block covers all of space.
+3.  Cells are refined from coarse to fine.  What holds for every point of a
+    cell holds for the points of the eight cubes inside it, so a child tests
+    only the candidates of its parent.  The number of tests grows in line with
+    the gazetteer.
 4.  Reports join the cell table on their cube key (broadcast when the table's
     measured size allows, a shuffle join with adaptive skew splitting
     otherwise), then pick ``array_min`` of (distance, place_id, country) over
@@ -31,19 +29,27 @@ streaming jobs and the SQL function.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from skyledger import WATER_LABEL
 from skyledger.functions.geo import chord_to_km, unit_vector, valid_coordinates
-from skyledger.session import checkpoint_root, new_work_dir
+from skyledger.session import new_work_dir, share_package
 
 # Bucket indices are packed into one bigint: 21 bits per axis, offset by 2**20.
 _PACK_OFFSET = 1 << 20
 _PACK_SHIFT_Y = 1 << 21
 _PACK_SHIFT_X = 1 << 42
+MAX_LEVEL = 20
+# Cells up to this level (edges of about 1600 km) are refined as one row per cell
+# and candidate; finer ones carry their candidates as a list.
+_SPREAD_LEVEL = 2
 # Slack added to every geometric bound, far above double rounding error.
 _EPS = 1e-9
 # Largest index table, in estimated bytes, that is shipped to every executor.
@@ -78,7 +84,7 @@ def choose_level(n_places: int) -> int:
         return 3
     # About 19 / h**2 cubes meet the unit sphere.
     level = round(math.log2(math.sqrt(max(n_places, 1) / 9.5))) + 1
-    return int(min(10, max(3, level)))
+    return int(min(MAX_LEVEL, max(3, level)))
 
 
 @dataclass
@@ -107,79 +113,77 @@ class PlaceIndex:
         return self.cells
 
 
-def _sphere_cells(spark: SparkSession, level: int) -> DataFrame:
-    """Every cube of edge 2**-level that meets the unit sphere (with slack)."""
-    n = 1 << level
-    h = 2.0 ** -level
-    cols = spark.range(0, 4 * n * n).select(
-        (F.floor(F.col("id") / (2 * n)) - n).cast("int").alias("cx"),
-        (F.col("id") % (2 * n) - n).cast("int").alias("cy"))
-
-    def sq_range(i):
-        lo, hi = F.col(i) * h, (F.col(i) + 1) * h
-        mn = F.when((lo <= 0) & (hi >= 0), F.lit(0.0)).otherwise(F.least(lo * lo, hi * hi))
-        mx = F.greatest(lo * lo, hi * hi)
-        return mn, mx
-
-    mnx, mxx = sq_range("cx")
-    mny, mxy = sq_range("cy")
-    tol = 1e-7
-    cols = (cols.withColumn("mn", mnx + mny).withColumn("mx", mxx + mxy)
-            .where(F.col("mn") <= 1.0 + tol)
-            .withColumn("zlo", F.sqrt(F.greatest(F.lit(0.0), 1.0 - tol - F.col("mx"))))
-            .withColumn("zhi", F.sqrt(1.0 + tol - F.col("mn"))))
-    up = F.sequence(F.floor(F.col("zlo") / h).cast("int"),
-                    F.least(F.floor(F.col("zhi") / h), F.lit(n - 1)).cast("int"))
-    down = F.sequence(F.greatest(F.floor(-F.col("zhi") / h), F.lit(-n)).cast("int"),
-                      F.floor(-F.col("zlo") / h).cast("int"))
-    cells = cols.select("cx", "cy", F.explode(F.array_union(up, down)).alias("cz"))
-    return cells.select(
-        "cx", "cy", "cz",
-        _pack(F.col("cx"), F.col("cy"), F.col("cz")).alias("cell_key"),
-        ((F.col("cx") + 0.5) * h).alias("ox"),
-        ((F.col("cy") + 0.5) * h).alias("oy"),
-        ((F.col("cz") + 0.5) * h).alias("oz"))
-
-
 def _place_vectors(places: DataFrame) -> DataFrame:
     x, y, z = unit_vector("lat", "lon")
     return (places.where(valid_coordinates("lat", "lon"))
             .select("place_id", "country", x.alias("px"), y.alias("py"), z.alias("pz")))
 
 
-def _offsets() -> Column:
-    """The 27 bucket offsets of a 3x3x3 block."""
-    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-                     for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)])
+def _children() -> Column:
+    """The eight cubes of half the edge inside the cube cx, cy, cz."""
+    return F.explode(F.array(*[F.struct(*[(F.col(c) * 2 + d).alias(c) for c, d in zip(("cx", "cy", "cz"), half)])
+                               for half in itertools.product((0, 1), repeat=3)]))
+
+
+def _meets_sphere(cube: str, h: float) -> Column:
+    """Whether the cube with edge ``h`` meets the unit sphere (with slack)."""
+    near = far = F.lit(0.0)
+    for c in ("cx", "cy", "cz"):
+        low, high = F.abs(F.col(f"{cube}.{c}") * h), F.abs((F.col(f"{cube}.{c}") + 1) * h)
+        near, far = near + F.least(low, high) ** 2, far + F.greatest(low, high) ** 2  # no cube crosses an axis
+    return (near <= 1 + 1e-7) & (far >= 1 - 1e-7)
+
+
+def _distance2(h: float, place: Callable[[str], Column]) -> Column:
+    """Squared distance from the centre of the cube cx, cy, cz to a place."""
+    return sum(((F.col(f"c{a}") + 0.5) * h - place(f"p{a}")) ** 2 for a in ("x", "y", "z"))
 
 
-def _bucketed(pv: DataFrame, level: int, top: int) -> DataFrame:
-    """Every place once per bucket level j = 0..top, keyed by (j, bucket)."""
-    levels = F.explode(F.sequence(F.lit(0), F.lit(top))).alias("j")
-    staged = pv.select("place_id", "country", "px", "py", "pz", levels)
-    idx = {}
-    for axis in ("x", "y", "z"):
-        parts = []
-        for j in range(top + 1):
-            scale = float(2 ** (level - j))
-            parts.append(F.when(F.col("j") == j, _index(F.col(f"p{axis}"), scale)))
-        idx[axis] = F.coalesce(*parts)
-    staged = staged.select("*", idx["x"].alias("bx"), idx["y"].alias("by"), idx["z"].alias("bz"))
-    return staged.withColumn("bkey", _pack(F.col("bx"), F.col("by"), F.col("bz")))
+def _reach2(h: float, nearest2: Column) -> Column:
+    """Squared distance within which the candidates of a cube lie, given that of its nearest place."""
+    return F.pow(F.sqrt(nearest2) + h * math.sqrt(3.0) + _EPS, F.lit(2.0))
 
 
-def _shr(col: str, bits: str) -> Column:
-    """Arithmetic right shift: floor division of a cell index by 2**bits."""
-    return F.expr(f"shiftright(`{col}`, `{bits}`)")
+def _refine_rows(pairs: DataFrame, h: float) -> DataFrame:
+    """Candidates of the cubes with edge ``h`` from those of their parents, one row per cube and candidate."""
+    place = ["place_id", "country", "px", "py", "pz"]
+    tests = (pairs.select(_children().alias("c"), *place).where(_meets_sphere("c", h)).select("c.*", *place)
+             .withColumn("d2", _distance2(h, F.col)))
+    # At most about 19 / h**2 rows, so it goes to every task.
+    reach = tests.groupBy("cx", "cy", "cz").agg(_reach2(h, F.min("d2")).alias("reach2"))
+    return tests.join(F.broadcast(reach), ["cx", "cy", "cz"]).where("d2 <= reach2").drop("d2", "reach2")
 
 
-def _probe_keys(cells: DataFrame, j_col: str) -> DataFrame:
-    """The 27 bucket keys of the block around each cell at bucket level ``j``."""
-    return (cells.select("*", F.explode(_offsets()).alias("d"))
-            .withColumn("bkey", _pack(_shr("cx", j_col) + F.col("d.dx"),
-                                      _shr("cy", j_col) + F.col("d.dy"),
-                                      _shr("cz", j_col) + F.col("d.dz")))
-            .drop("d"))
+def _refine_lists(level: int, to: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The same from ``level`` down to ``to``, for rows of a cube and its candidates as a list; nothing is shuffled."""
+    half = np.array(list(itertools.product((0, 1), repeat=3)))
+
+    def cells(cube: np.ndarray, kept: np.ndarray, places: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if k == to:
+            yield cube, kept
+            return
+        h = 2.0 ** -(k + 1)
+        inside = cube * 2 + half
+        ends = np.sort(np.abs(np.stack((inside, inside + 1)) * h), axis=0) ** 2
+        inside = inside[(ends[0].sum(1) <= 1 + 1e-7) & (ends[1].sum(1) >= 1 - 1e-7)]
+        d2 = sum(((inside[:, a, None] + 0.5) * h - places[a, kept]) ** 2 for a in range(3))
+        near = d2 <= (np.sqrt(d2.min(1, keepdims=True)) + h * math.sqrt(3.0) + _EPS) ** 2
+        for child, own in zip(inside, near):
+            yield from cells(child, kept[own], places, k + 1)
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                listed = batch["cands"].slice(i, 1).flatten()
+                places = np.stack([listed.field(c).to_numpy() for c in ("px", "py", "pz")])
+                cube = np.array([batch[c][i].as_py() for c in ("cx", "cy", "cz")])
+                found = list(cells(cube, np.arange(len(listed)), places, level))
+                cubes = np.stack([c for c, _ in found]).astype(np.int32)
+                ends = np.cumsum([0] + [len(kept) for _, kept in found]).astype(np.int32)
+                cands = pa.ListArray.from_arrays(ends, listed.take(pa.array(np.concatenate([kept for _, kept in found]))))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, cubes.T), cands], names=["cx", "cy", "cz", "cands"])
+
+    return refine
 
 
 def build_place_index(spark: SparkSession, populated: DataFrame, level: int | None = None,
@@ -187,92 +191,29 @@ def build_place_index(spark: SparkSession, populated: DataFrame, level: int | No
     """Build the exact candidate table for ``populated`` places.
 
     ``populated`` has place_id, lat, lon, country (see
-    ``sources.populated_places``).  Two passes, each a fixed number of
-    joins and aggregations whose size grows with the gazetteer, not with the
-    reports:
-
-    * an upper bound ``U`` on each cell's nearest-place distance, from one
-      representative place per occupied bucket at every bucket level;
-    * the smallest bucket level whose 3x3x3 block must hold every place
-      within ``U + 2r`` of the cell centre, then the exact distances to the
-      places of that block: the nearest gives ``d0`` and the candidates are
-      the places within ``d0 + 2r``.
-
-    The result is written under the session's checkpoint folder, which cuts
-    its lineage and lets later jobs read it instead of recomputing it.
+    ``sources.populated_places``).  The result is written under the session's
+    checkpoint folder, which cuts its lineage and lets later jobs read it
+    instead of recomputing it.  Without places the table is empty.
     """
-    checkpoint_root(spark)
+    share_package(spark)
+    path = new_work_dir(spark, "place-index")
     pv = _place_vectors(populated)
-    n_places = pv.count()
     if level is None:
-        level = choose_level(n_places)
+        level = choose_level(pv.count())
     limit = broadcast_limit
     if limit is None:
         limit = int(spark.conf.get("skyledger.index.broadcastMaxBytes", str(DEFAULT_BROADCAST_BYTES)))
-    h = 2.0 ** -level
-    r = h * math.sqrt(3.0) / 2.0
-    top = level + 2  # bucket edge 2**(top-level) = 4 covers all of space
-    cells = _sphere_cells(spark, level)
-    bucketed = _bucketed(pv, level, top)
-    # The place side of both passes has at most n_places * (top + 1) rows;
-    # ship it to every task when that is small, else shuffle both sides.
-    place_side_small = n_places * (top + 1) * 64 <= limit
-
-    def place_side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if place_side_small else df.hint("shuffle_hash")
-
-    # Pass 1: an upper bound on each cell's nearest-place distance.  Every
-    # occupied bucket offers one representative place to the 27 blocks it
-    # belongs to; each block keeps the offer nearest its centre bucket; each
-    # cell then measures one offered place per level.
-    reps = (bucketed.groupBy("j", "bkey")
-            .agg(F.min(F.struct("place_id", "px", "py", "pz")).alias("rep"),
-                 F.first("bx").alias("bx"), F.first("by").alias("by"), F.first("bz").alias("bz")))
-    offered = (reps.select("j", "rep", "bx", "by", "bz", F.explode(_offsets()).alias("d"))
-               .select("j", "rep",
-                       _pack(F.col("bx") - F.col("d.dx"), F.col("by") - F.col("d.dy"),
-                             F.col("bz") - F.col("d.dz")).alias("akey"),
-                       (F.abs(F.col("d.dx")) + F.abs(F.col("d.dy")) + F.abs(F.col("d.dz"))).alias("ring")))
-    block_best = (offered.groupBy("j", "akey")
-                  .agg(F.min(F.struct("ring", "rep")).alias("b"))
-                  .select("j", "akey", "b.rep.px", "b.rep.py", "b.rep.pz"))
-    all_levels = cells.select("*", F.explode(F.sequence(F.lit(0), F.lit(top))).alias("j"))
-    all_levels = all_levels.withColumn(
-        "akey", _pack(_shr("cx", "j"), _shr("cy", "j"),
-                      _shr("cz", "j")))
-    upper = (all_levels.join(place_side(block_best), ["j", "akey"])
-             .groupBy("cell_key")
-             .agg(F.sqrt(F.min((F.col("ox") - F.col("px")) ** 2 + (F.col("oy") - F.col("py")) ** 2
-                               + (F.col("oz") - F.col("pz")) ** 2)).alias("u")))
-    # The block at level j holds every place within 2**(j-level) + h/2 of the
-    # centre; choose the smallest j for which U + 2r fits.
-    need = F.col("u") + 2 * r + _EPS - h / 2.0
-    j_cell = F.least(F.lit(top), F.greatest(
-        F.lit(0), F.ceil(F.log2(F.greatest(need, F.lit(1e-300))) + level).cast("int")))
-    chosen = cells.join(upper, "cell_key").withColumn("j", j_cell)
-    # Guard against rounding in log2: step up one level if the block is short.
-    chosen = chosen.withColumn(
-        "j", F.when(F.pow(F.lit(2.0), F.col("j") - level) < need, F.col("j") + 1).otherwise(F.col("j")))
-    pairs = (_probe_keys(chosen, "j")
-             .join(place_side(bucketed.select("j", "bkey", "place_id", "country", "px", "py", "pz")),
-                   ["j", "bkey"])
-             .select("cell_key", "place_id", "country", "px", "py", "pz",
-                     ((F.col("ox") - F.col("px")) ** 2 + (F.col("oy") - F.col("py")) ** 2
-                      + (F.col("oz") - F.col("pz")) ** 2).alias("d2")))
-    best = pairs.groupBy("cell_key").agg(F.sqrt(F.min("d2")).alias("d0"))
-    reach = F.col("d0") + 2 * r + _EPS
-    cands = (pairs.join(best.select("cell_key", (reach * reach).alias("bound2")), "cell_key")
-             .where(F.col("d2") <= F.col("bound2"))
-             .groupBy("cell_key")
-             .agg(F.collect_list(F.struct("px", "py", "pz", "place_id", "country")).alias("cands")))
-    # Cells with no candidate at all (empty gazetteer) keep an empty list so
-    # that every cube of the sphere has exactly one row.
-    empty = F.array().cast("array<struct<px:double,py:double,pz:double,place_id:bigint,country:string>>")
-    table = (cells.select("cell_key").join(cands, "cell_key", "left")
-             .select("cell_key", F.coalesce("cands", empty).alias("cands")))
-    path = new_work_dir(spark, "place-index")
-    table.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
+    corner = F.explode(F.array(F.lit(-1), F.lit(0)))
+    cells = pv.repartition(spark.sparkContext.defaultParallelism).select("*", corner.alias("cx")).select("*", corner.alias("cy")).select("*", corner.alias("cz"))
+    for k in range(1, min(level, _SPREAD_LEVEL) + 1):
+        _refine_rows(cells, 2.0 ** -k).write.parquet(f"{path}/level-{k}")
+        cells = spark.read.parquet(f"{path}/level-{k}")
+    cells = (cells.groupBy("cx", "cy", "cz").agg(F.collect_list(F.struct("px", "py", "pz", "place_id", "country")).alias("cands"))
+             .repartition(4 * spark.sparkContext.defaultParallelism, "cx", "cy", "cz"))
+    if level > _SPREAD_LEVEL:
+        cells = cells.mapInArrow(_refine_lists(_SPREAD_LEVEL, level), cells.schema)
+    cells.select(_pack(F.col("cx"), F.col("cy"), F.col("cz")).alias("cell_key"), "cands").write.parquet(f"{path}/cells")
+    stored = spark.read.parquet(f"{path}/cells")
     stats = stored.agg(F.count("*").alias("n"), F.sum(F.size("cands")).alias("c")).first()
     n_cells, n_cands = int(stats["n"]), int(stats["c"] or 0)
     est = n_cells * 24 + n_cands * 56

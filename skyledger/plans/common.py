@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from skyledger.functions.geo import valid_coordinates
 from skyledger.operators.country import place_index, with_country
-from skyledger.session import ensure_utc
+from skyledger.session import ensure_utc, new_work_dir
 from skyledger.sources import read_positions
 
 
@@ -15,6 +15,16 @@ def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_positions(spark, data_dir)
 
 
+def stored(table: DataFrame, target: str | None, purpose: str) -> DataFrame:
+    """Write a table to ``target``, by default a new work folder, and return what was written.
+
+    A target that exists already is left as it is and raises an error.
+    """
+    target = target or new_work_dir(table.sparkSession, purpose)
+    table.write.parquet(target)
+    return table.sparkSession.read.schema(table.schema).parquet(target)
+
+
 def valid_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored reports with usable coordinates."""
     return positions(spark, data_dir).where(valid_coordinates("lat", "lon"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.functions.geo import coordinate_problem, valid_coordinates
 from skyledger.functions.wire import encode_report
-from skyledger.plans.common import distinct_tags, positions
+from skyledger.plans.common import distinct_tags, positions, stored
 from skyledger.session import new_work_dir
 
 SLICE_MICROS = 60_000_000
@@ -60,82 +60,74 @@ def reports_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
                     "reports", "flights"))
 
 
-def history_to_messages(spark: SparkSession, data_dir: str, bounds: str = "open") -> DataFrame:
-    """Stored history as topic messages in one-minute slices, time-ordered.
+def history_to_messages(spark: SparkSession, data_dir: str, bounds: str = "open", target: str | None = None,
+                        broker: dict[str, str] | None = None) -> DataFrame:
+    """Send stored history as topic messages in one-minute slices, time-ordered.
 
     One JSON value per report off the slice boundaries, ordered by slice,
-    timestamp and position_id (a global sort by range partitioning).
+    timestamp and position_id.  See ``send_messages`` for where they go.
     """
     sliced = time_slices(positions(spark, data_dir), bounds=bounds)
-    return (sliced.select("slice", "position_id", "timestamp",
-                          encode_report().alias("value"))
-            .orderBy("slice", "timestamp", "position_id").drop("timestamp"))
+    messages = sliced.select("slice", "position_id", "timestamp", encode_report().alias("value"))
+    return send_messages(messages, ["slice", "timestamp", "position_id"], target, broker).select("slice", "position_id", "value")
 
 
 def range_to_messages(spark: SparkSession, data_dir: str, start: str = "2026-05-05 00:00:00",
-                      end: str = "2026-05-05 06:00:00") -> DataFrame:
-    """Reports strictly between start and end (UTC) as messages, ordered by time."""
+                      end: str = "2026-05-05 06:00:00", target: str | None = None,
+                      broker: dict[str, str] | None = None) -> DataFrame:
+    """Send the reports strictly between start and end (UTC) as messages, ordered by time."""
     pos = positions(spark, data_dir)
     lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
     picked = pos.where((F.col("timestamp") > lo) & (F.col("timestamp") < hi))
-    return (picked.select("position_id", "timestamp", encode_report().alias("value"))
-            .orderBy("timestamp", "position_id").drop("timestamp"))
+    messages = picked.select("position_id", "timestamp", encode_report().alias("value"))
+    return send_messages(messages, ["timestamp", "position_id"], target, broker).select("position_id", "value")
 
 
-def publish_messages(messages: DataFrame, fmt: str = "text", target: str | None = None,
-                     options: dict | None = None) -> None:
-    """Write one null-key message per row, in row order within each partition.
+def send_messages(messages: DataFrame, order: list[str], target: str | None = None,
+                  broker: dict[str, str] | None = None) -> DataFrame:
+    """Send one null-key message per row of ``messages`` in the given order, and return what was sent.
 
-    ``fmt="kafka"`` writes to a broker topic (``topic`` and broker options
-    from the caller); file formats write the ``value`` column to ``target``.
+    Messages land in the folder ``target`` (by default a new work folder), files
+    and rows in order.  ``broker`` has the options of a broker's topic; one task
+    then sends all messages, since parallel senders would mix them up.
     """
-    out = messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("string").alias("value"))
-    if fmt == "kafka":
-        out.write.format("kafka").options(**(options or {})).save()
-    elif fmt == "text":
-        out.select("value").write.mode("overwrite").options(**(options or {})).text(target)
-    else:
-        out.write.mode("overwrite").format(fmt).options(**(options or {})).save(target)
-
-
-def validate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coordinate check of every stored report: valid flag and the problem found."""
-    pos = positions(spark, data_dir)
-    return pos.select("position_id", coordinate_problem().alias("problem")) \
-              .select("position_id", F.col("problem").isNull().alias("valid"), "problem")
+    keyed = messages.withColumn("key", F.lit(None).cast("binary"))
+    sent = stored(keyed.orderBy(*order), target, "sent-messages").orderBy(*order)
+    if broker is not None:
+        sent.select("key", F.col("value").cast("binary").alias("value")).coalesce(1).write.format("kafka").options(**broker).save()
+    return sent
 
 
-def split_history(spark: SparkSession, data_dir: str, valid_target: str, quarantine_target: str,
-                  on_invalid: str = "quarantine") -> None:
-    """Write usable reports to one table and the rest, with the problem, to a quarantine.
+def validate_history(spark: SparkSession, data_dir: str, valid_target: str | None = None,
+                     quarantine_target: str | None = None, on_invalid: str = "quarantine") -> DataFrame:
+    """Check the coordinates of every stored report: valid flag and the problem found.
 
-    ``on_invalid="fail"`` stops with an error naming an invalid row instead.
+    Usable reports are written to one table and the rest, with the problem, to a
+    quarantine.  ``on_invalid="fail"`` stops with an error naming an invalid row.
     """
     pos = positions(spark, data_dir).withColumn("problem", coordinate_problem())
     if on_invalid == "fail":
-        checked = pos.withColumn("_ok", F.when(
-            F.col("problem").isNull(), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("invalid report "), F.col("position_id"), F.lit(": "),
-                                   F.col("problem")))))
-        checked.where(F.col("_ok")).drop("_ok", "problem").write.mode("overwrite").parquet(valid_target)
-        return
-    pos.where(F.col("problem").isNull()).drop("problem").write.mode("overwrite").parquet(valid_target)
-    pos.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(quarantine_target)
+        error = F.concat(F.lit("invalid report "), F.col("position_id"), F.lit(": "), F.col("problem"))
+        pos = pos.withColumn("problem", F.when(F.col("problem").isNotNull(), F.raise_error(error).cast("string")))
+    verdict = lambda rows: rows.select("position_id", F.col("problem").isNull().alias("valid"), "problem")
+    usable = stored(pos.where(F.col("problem").isNull()).drop("problem"), valid_target, "valid-history")
+    rest = stored(pos.where(F.col("problem").isNotNull()), quarantine_target, "history-quarantine")
+    return verdict(usable.withColumn("problem", F.lit(None).cast("string"))).unionByName(verdict(rest))
 
 
 CONTENT = ["tag", "to", "from", "timestamp", "lat", "lon", "alt"]
 
 
-def dedup_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct report content, keeping the smallest position_id.
+def dedup_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the history with one row per distinct report content, that of the smallest position_id.
 
     Null equals null and NaN equals NaN in the grouping.  The grouping is a
     hash aggregate with map-side combine, so a group of many copies is
     reduced before it is shuffled.
     """
     pos = positions(spark, data_dir)
-    return pos.groupBy(*CONTENT).agg(F.min("position_id").alias("position_id")) \
-              .select("position_id", *CONTENT)
+    return stored(pos.groupBy(*CONTENT).agg(F.min("position_id").alias("position_id")).select("position_id", *CONTENT),
+                  target, "distinct-history")
 
 
 def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:

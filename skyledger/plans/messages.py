@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.functions.geo import valid_coordinates
 from skyledger.functions.wire import decode_reports, json_kind, parse_time, to_reports, value_text
+from skyledger.plans.common import stored
 from skyledger.session import ensure_utc
 from skyledger.sources import read_messages
 
@@ -52,9 +53,9 @@ def quarantine_reason(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", "reason", F.col("_text").alias("value_text")))
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic records set aside because they cannot yield a valid report."""
-    return quarantine_reason(_messages(spark, data_dir))
+def message_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the topic records that cannot yield a valid report to a table of their own."""
+    return stored(quarantine_reason(_messages(spark, data_dir)), target, "message-quarantine")
 
 
 LATENESS_BUCKETS = [("under_10s", 10.0), ("under_1m", 60.0), ("under_1h", 3600.0), ("under_1d", 86400.0)]
