@@ -228,6 +228,12 @@ def cell_key_of(lat="lat", lon="lon", level: int = 6) -> Column:
                   _pack(_index(x, scale), _index(y, scale), _index(z, scale)))
 
 
+def cell_key_sql(x: str, y: str, z: str, level: int) -> str:
+    """The cube key of a point of the unit sphere as SQL text."""
+    axes = (f"(CAST(least(floor(({v}) * {1 << level}), {(1 << level) - 1}) AS BIGINT) + {_PACK_OFFSET})" for v in (x, y, z))
+    return " + ".join(f"{axis} * {shift}" for axis, shift in zip(axes, (_PACK_SHIFT_X, _PACK_SHIFT_Y, 1)))
+
+
 def attach_nearest_place(points: DataFrame, index: PlaceIndex, lat: str = "lat", lon: str = "lon",
                          place_id: str = "place_id", country: str = "country",
                          distance_km: str | None = None) -> DataFrame:

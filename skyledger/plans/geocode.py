@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import WATER_LABEL
-
 from skyledger.operators.country import place_index, with_country
-from skyledger.operators.nearest import PlaceIndex
+from skyledger.operators.nearest import PlaceIndex, cell_key_sql
 from skyledger.plans.common import positions
 
 
@@ -23,78 +17,26 @@ def geocode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("position_id", "place_id", "country", "distance_km")
 
 
-def _lookup_arrays(index: PlaceIndex):
-    """The cell table as flat NumPy arrays: sorted cell keys with candidate offsets."""
-    flat = (index.cells.select("cell_key", F.posexplode("cands").alias("i", "c"))
-            .select("cell_key", "c.px", "c.py", "c.pz", "c.place_id", "c.country")
-            .orderBy("cell_key", "i").toPandas())
-    keys, starts = np.unique(flat["cell_key"].to_numpy(dtype=np.int64), return_index=True)
-    ends = np.append(starts[1:], len(flat)).astype(np.int64)
-    return (keys, starts.astype(np.int64), ends, flat["px"].to_numpy(float), flat["py"].to_numpy(float),
-            flat["pz"].to_numpy(float), flat["place_id"].to_numpy(np.int64), flat["country"].to_numpy(object))
-
-
-def _nearest_countries(lat: np.ndarray, lon: np.ndarray, level: int, arrays) -> list:
-    """Nearest-place country for arrays of coordinates, with the same rules as the join."""
-    keys, starts, ends, px, py, pz, pid, cc = arrays
-    n = len(lat)
-    out = np.full(n, None, dtype=object)
-    with np.errstate(invalid="ignore"):
-        ok = ~np.isnan(lat) & ~np.isnan(lon) & (np.abs(lat) <= 90) & (np.abs(lon) <= 180)
-    if not ok.any():
-        return out.tolist()
-    idx = np.nonzero(ok)[0]
-    phi, lam = np.radians(lat[idx]), np.radians(lon[idx])
-    x, y, z = np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)
-    scale = float(2 ** level)
-    last = int(scale) - 1
-
-    def cube(v):
-        return np.minimum(np.floor(v * scale), last).astype(np.int64)
-    key = ((cube(x) + 1048576) * 4398046511104 + (cube(y) + 1048576) * 2097152 + (cube(z) + 1048576))
-    pos = np.searchsorted(keys, key)
-    found = (pos < len(keys)) & (keys[np.minimum(pos, len(keys) - 1)] == key)
-    counts = np.where(found, ends[np.minimum(pos, len(keys) - 1)] - starts[np.minimum(pos, len(keys) - 1)], 0)
-    out[idx] = WATER_LABEL
-    if counts.sum() == 0:
-        return out.tolist()
-    owner = np.repeat(np.arange(len(idx)), counts)
-    first = np.repeat(starts[np.minimum(pos, len(keys) - 1)], counts)
-    step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    cand = first + step
-    d2 = (px[cand] - x[owner]) ** 2 + (py[cand] - y[owner]) ** 2 + (pz[cand] - z[owner]) ** 2
-    order = np.lexsort((pid[cand], d2, owner))
-    owner_sorted = owner[order]
-    head = np.ones(len(order), dtype=bool)
-    head[1:] = owner_sorted[1:] != owner_sorted[:-1]
-    winners = order[head]
-    out[idx[owner[winners]]] = cc[cand[winners]]
-    return out.tolist()
-
-
 def register_country_function(spark: SparkSession, index: PlaceIndex, name: str = "get_country") -> None:
     """Register ``name(lat double, lon double) -> string`` for SQL users.
 
-    The function is an Arrow-batched pandas UDF over the cell table of the
-    nearest-place index, shipped once to every executor; it applies the same
-    rules as the join and gives the same country for every report.  The
-    table must fit the index's broadcast limit; beyond it, use the join.
+    It applies the same rules as ``with_country``.  The function looks up the
+    cell of a point by a subquery, which Spark runs as a join with the cell
+    table, so a gazetteer of any size will do and no Python is involved.
     """
-    if index.estimated_bytes > index.broadcast_limit:
-        raise ValueError("the place index is too large to ship with a SQL function; "
-                         "use operators.country.with_country instead")
-    # Executors may not have this package installed: ship the lookup code by value.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    arrays = spark.sparkContext.broadcast(_lookup_arrays(index))
-    level = index.level
-
-    @F.pandas_udf("string")
-    def get_country(lat: pd.Series, lon: pd.Series) -> pd.Series:
-        la = lat.to_numpy(dtype=float, na_value=np.nan)
-        lo = lon.to_numpy(dtype=float, na_value=np.nan)
-        return pd.Series(_nearest_countries(la, lo, level, arrays.value), dtype=object)
-
-    spark.udf.register(name, get_country)
+    index.cells.createOrReplaceTempView(f"{name}_cells")
+    x, y, z = "cos(radians(lat)) * cos(radians(lon))", "cos(radians(lat)) * sin(radians(lon))", "sin(radians(lat))"
+    # Functions of arrays don't take subqueries, so a second function picks the nearest candidate.
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}_among(
+            cands ARRAY<STRUCT<px DOUBLE, py DOUBLE, pz DOUBLE, place_id BIGINT, country STRING>>, lat DOUBLE, lon DOUBLE)
+        RETURNS STRING
+        RETURN IF(cands IS NULL, '{WATER_LABEL}', array_min(transform(cands, c -> struct(
+            pow(c.px - {x}, 2) + pow(c.py - {y}, 2) + pow(c.pz - {z}, 2) AS d2, c.place_id, c.country))).country)""")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(lat DOUBLE, lon DOUBLE) RETURNS STRING
+        RETURN IF(abs(lat) <= 90 AND abs(lon) <= 180, {name}_among(
+            (SELECT first(cands) FROM {name}_cells WHERE cell_key = {cell_key_sql(x, y, z, index.level)}), lat, lon), NULL)""")
 
 
 def country_function_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.country import index_from_places, place_index, with_country
 from skyledger.operators.nearest import build_place_index
+from skyledger.plans.geocode import register_country_function
 from skyledger.sources import read_positions
 
 
@@ -39,6 +40,14 @@ def test_golden_cases(spark):
     assert got == {r[0]: r[4] for r in GOLDEN_REPORTS}
 
 
+def test_sql_function_follows_the_same_rules(spark):
+    register_country_function(spark, index_from_places(spark, _places(spark, GOLDEN_PLACES), level=4), "country_at")
+    spark.createDataFrame([r[:4] for r in GOLDEN_REPORTS], "position_id int, tag string, lat double, lon double") \
+        .createOrReplaceTempView("golden_reports")
+    got = spark.sql("SELECT position_id, country_at(lat, lon) FROM golden_reports").collect()
+    assert dict(map(tuple, got)) == {r[0]: r[4] for r in GOLDEN_REPORTS}
+
+
 def test_same_coordinates_lower_id_wins(spark):
     places = _places(spark, [(20, 10.0, 10.0, "P", "BB"), (10, 10.0, 10.0, "P", "AA"),
                              (30, -40.0, -40.0, "P", "CC")])
