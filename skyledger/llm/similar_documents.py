@@ -258,12 +258,17 @@ def _groups(sets: DataFrame, percent: int, path: str) -> DataFrame:
     first = checked(met.where((F.col("node") != F.col("node_2")) & _may_link(percent)).select(*ordered), "first")
     groups = connected_components(sets.select(F.col("node").alias("id")), first).withColumnRenamed("id", "node")
 
-    # Then compare what shares a key but isn't connected yet.
+    # Then compare what shares a key but isn't connected yet.  Most of a key is one
+    # group by now: only sets outside that group look for partners.
     placed = met.select("key", "node", "n", "shared", "parity", "large").join(groups, "node")
-    apart = (placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("key"))
-    left = _stored(placed.join(apart, "key", "left_semi"), f"{path}/apart")
-    right = left.select("key", *(F.col(c).alias(f"{c}_2") for c in ("node", "n", "shared", "parity", "large", "component")))
-    pairs = left.join(right, (left["key"] == right["key"]) & (F.col("node") < F.col("node_2")) & (F.col("component") != F.col("component_2"))
+    apart = (placed.groupBy("key", "component").count().groupBy("key")
+             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
+             .where("groups > 1").select("key", "main"))
+    rest = _stored(placed.join(apart, "key"), f"{path}/apart")
+    left = rest.where("component <> main").drop("main")
+    right = rest.select("key", *(F.col(c).alias(f"{c}_2") for c in ("node", "n", "shared", "parity", "large", "component", "main")))
+    pairs = left.join(right, (left["key"] == right["key"]) & (F.col("component") != F.col("component_2"))
+                      & ((F.col("component_2") == F.col("main_2")) | (F.col("node") < F.col("node_2")))
                       & (F.col("large") | F.col("large_2")) & _may_link(percent))
     second = checked(pairs.select(*ordered), "second")
 
