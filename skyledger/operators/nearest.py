@@ -220,14 +220,6 @@ def build_place_index(spark: SparkSession, populated: DataFrame, level: int | No
     return PlaceIndex(stored, level, n_cells, n_cands, est, limit)
 
 
-def cell_key_of(lat="lat", lon="lon", level: int = 6) -> Column:
-    """Cube key of a point (null when its coordinates are not usable)."""
-    x, y, z = unit_vector(lat, lon)
-    scale = float(2 ** level)
-    return F.when(valid_coordinates(lat, lon),
-                  _pack(_index(x, scale), _index(y, scale), _index(z, scale)))
-
-
 def cell_key_sql(x: str, y: str, z: str, level: int) -> str:
     """The cube key of a point of the unit sphere as SQL text."""
     axes = (f"(CAST(least(floor(({v}) * {1 << level}), {(1 << level) - 1}) AS BIGINT) + {_PACK_OFFSET})" for v in (x, y, z))
