@@ -11,8 +11,8 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm import (bpe, nearest_vectors, numbering, packing, page_language, passage_quality, quality_rules,
-                           sharding, similar_documents, token_counts, token_files)
+from skyledger.llm import (bpe, nearest_vectors, numbering, packing, page_language, passage_quality, phrases, quality_rules,
+                           repeated_passages, sharding, similar_documents, token_counts, token_files, whitening)
 from skyledger.session import new_work_dir, share_package
 
 END = 2  # id that ends a document
@@ -101,3 +101,20 @@ def languages_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every web page, with a text model learned from all documents."""
     model = page_language.learn_text_model(_table(spark, folder))
     return page_language.page_languages(_table(spark, folder, "pages"), model)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language that stand out most, among those with 100 occurrences."""
+    return phrases.collocations(_table(spark, folder), least=100, longest=5, top=2000)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return (whitening.whiten(_table(spark, folder, "embeddings"), "vec_id", "embedding", components=32)
+            .withColumn("deviation", F.col("deviation").cast("long")))
+
+
+def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 35 words that recur, with a digest of what is kept."""
+    return (repeated_passages.without_repeated_passages(_table(spark, folder), size=35)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))

@@ -192,17 +192,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, split at ASCII white space, and the number of words in each text.
+def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the spans ``begins`` to ``ends`` of some bytes.
 
-    A word's hash is a polynomial in its bytes, taken from running sums over the
-    whole batch, so there is no step per word.
+    A span's hash is a polynomial in its bytes, taken from running sums over all
+    of ``data``, so there is no step per span.  No span may begin at 0.
     """
-    data = np.frombuffer(b" " + b"".join(t + b" " for t in texts), np.uint8)
     size = 1 << max(20, int(len(data)).bit_length())
+    total = np.cumsum(_LETTERS[data] * _powers(_STEP, size)[:len(data)])
+    return mix((total[ends - 1] - total[begins - 1]) * _powers(pow(_STEP, -1, 1 << 64), size)[begins])
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words, split at ASCII white space, and the number of words in each text."""
+    data = np.frombuffer(b" " + b"".join(t + b" " for t in texts), np.uint8)
     edges = np.diff(_SPACE[data].view(np.int8))
     begins, ends = np.flatnonzero(edges == -1) + 1, np.flatnonzero(edges == 1) + 1
-    total = np.cumsum(_LETTERS[data] * _powers(_STEP, size)[:len(data)])
-    hashes = (total[ends - 1] - total[begins - 1]) * _powers(pow(_STEP, -1, 1 << 64), size)[begins]
     stops = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1) + 1
-    return mix(hashes), np.diff(np.searchsorted(begins, stops), prepend=0)
+    return span_hashes(data, begins, ends), np.diff(np.searchsorted(begins, stops), prepend=0)
