@@ -4,10 +4,10 @@ Every word begins a suffix of its text: itself and the words after it.  Once
 suffixes are sorted, those that begin with the same phrase lie together, and
 their number is the phrase's count.
 
-1.  Words and pairs that are frequent in the whole corpus are found first.  A
-    suffix ends before its first rare pair, since no frequent phrase holds one.
-    Equal suffixes become one row with a number, which keeps a very common
-    phrase from filling a task.
+1.  Frequent words of the whole corpus are found first, then pairs of them, then
+    triples of those.  A suffix ends before its first rare triple, since no
+    frequent phrase holds one.  Equal suffixes become one row with a number, which
+    keeps a very common phrase from filling a task.
 2.  Suffixes are dealt out by their leading word, or by as many leading words as
     it takes to cut a crowded group.
 3.  Each task sorts pointers to its suffixes by a three-way quicksort, one word
@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame, Window, functions as F
 from skyledger.llm.words import mix, slices, span_hashes
 from skyledger.session import new_work_dir
 
-# Bits of the table of frequent words and pairs that every task receives (16 MB).
+# Bits of each table of frequent words, pairs or triples that every task receives (16 MB).
 FILTER_BITS = 1 << 27
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _KIND = np.zeros(256, np.int8)  # 0 belongs to a word, 1 parts words, 2 parts pieces of text
 _KIND[[0x20, 0x09]] = 1
 _KIND[list(b".,;:!?\n\x0b\x0c\r")] = 2
 _WINDOWS = "lang string, phrase string, n long"
+_Test = Callable[[np.ndarray], np.ndarray]
 
 
 def _text_words(texts: list[bytes], langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,9 +50,16 @@ def _text_words(texts: list[bytes], langs: np.ndarray) -> tuple[np.ndarray, np.n
     return data, begins, ends, mix(span_hashes(data, begins, ends) + langs[text]), follows, text
 
 
-def _pair_hashes(words: np.ndarray) -> np.ndarray:
-    """Hash of each word with the next; the last word's means nothing."""
-    return mix(words * _STEP + np.roll(words, -1))
+def _runs(words: np.ndarray, follows: np.ndarray, tests: list[_Test], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words from each word on: their hash, and whether they may be frequent by all tests of runs inside."""
+    run, good = words, np.ones(len(words), bool)
+    for k in range(longest):
+        if k:
+            run, good = mix(run * _STEP + np.roll(words, -k)), good & np.append(good[1:], False) & follows
+        if k < len(tests):
+            good = good.copy()
+            good[good] = tests[k](run[good])
+        yield run, good
 
 
 def _batches(table: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[bytes]]]:
@@ -73,11 +81,12 @@ def _place(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64), (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
-def _frequent_filter(texts: DataFrame, least: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A test for hashes of words and pairs: false only for those that occur fewer than ``least`` times.
+def _frequent_runs(texts: DataFrame, least: int, tests: list[_Test]) -> _Test:
+    """A test for hashes of runs one word longer than those of the last test.
 
-    Every task sends its distinct hashes, sorted, to the parts that add up
-    their counts.  Each part answers with a stretch of one bit table of fixed size.
+    It is false only for runs that occur fewer than ``least`` times.  Every task
+    sends its distinct hashes, sorted, to the parts that add up their counts.
+    Each part answers with a stretch of one bit table of fixed size.
     """
     spark = texts.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -86,7 +95,8 @@ def _frequent_filter(texts: DataFrame, least: int) -> Callable[[np.ndarray], np.
     def count(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, some in _batches(table):
             *_, words, follows, _ = _text_words(some, _lang_hashes(langs))
-            found, n = np.unique(np.concatenate((words, _pair_hashes(words)[follows])), return_counts=True)
+            *_, (run, good) = _runs(words, follows, tests, len(tests) + 1)
+            found, n = np.unique(run[good], return_counts=True)
             part, key = _place(found, parts)
             order = np.lexsort((key, part))
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
@@ -118,21 +128,19 @@ def _frequent_filter(texts: DataFrame, least: int) -> Callable[[np.ndarray], np.
 
 
 def _suffixes(texts: DataFrame, least: int, longest: int) -> DataFrame:
-    """Distinct suffixes (lang, phrase, n), cut before their first rare pair; the empty one counts all words."""
-    frequent = _frequent_filter(texts, least)
+    """Distinct suffixes (lang, phrase, n), cut before their first rare triple; the empty one counts all words."""
+    tests: list[_Test] = []
+    for _ in range(min(3, longest)):
+        tests.append(_frequent_runs(texts, least, tests[:]))
 
     def collect(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, some in _batches(table):
             data, begins, ends, words, follows, text = _text_words(some, _lang_hashes(langs))
             if not len(words):
                 continue
-            linked = follows & frequent(_pair_hashes(words))
-            on, whole = frequent(words), words
-            length = on.astype(np.int64)
-            for k in range(1, longest):
-                on = on & np.concatenate((linked[k - 1:], np.zeros(k - 1, bool)))
-                length += on
-                whole = np.where(on, mix(whole * _STEP + np.roll(words, -k)), whole)
+            length, whole = np.zeros(len(words), np.int64), words
+            for run, good in _runs(words, follows, tests, longest):
+                length, whole = length + good, np.where(good, run, whole)
             used = np.flatnonzero(length)
             _, first, n = np.unique(whole[used], return_index=True, return_counts=True)
             first = used[first]
@@ -200,19 +208,15 @@ def _dealt(suffixes: DataFrame, longest: int, parts: int) -> DataFrame:
     Leading words shared by more than an even share of all rows are crowded, so
     there are fewer than ``parts`` of each length.
     """
-    word = lambda i: F.get(F.split("phrase", " "), F.lit(i))
-    share = suffixes.count() / parts
-    leads = [f"w{i}" for i in range(1, longest)]
-    crowded = (suffixes.select("lang", *(word(i).alias(w) for i, w in enumerate(leads))).rollup("lang", *leads).count()
-               .where((F.col("count") > max(1, share)) & F.col("w1").isNotNull())
-               .select("lang", F.concat_ws(" ", *leads).alias("lead")).collect())
-    small = F.broadcast(suffixes.sparkSession.createDataFrame(crowded, "lang string, lead string").distinct())
-    out = suffixes.withColumn("taken", F.lit(1))
+    share, out = max(1, suffixes.count() / parts), suffixes.withColumn("taken", F.lit(1))
     for k in range(1, longest):
-        known = small.where(F.size(F.split("lead", " ")) == k).withColumn("more", F.lit(1))
-        out = (out.withColumn("lead", F.substring_index("phrase", " ", k)).join(known, ["lang", "lead"], "left")
-               .withColumn("taken", F.col("taken") + F.coalesce("more", F.lit(0))).drop("lead", "more"))
-    return out.repartition(parts, "lang", F.expr("substring_index(phrase, ' ', taken)"))
+        out = out.withColumn("lead", F.substring_index("phrase", " ", k))
+        crowded = out.where(F.col("taken") == k).groupBy("lang", "lead").count().where(F.col("count") > share).drop("count").collect()
+        if not crowded:
+            break
+        small = F.broadcast(suffixes.sparkSession.createDataFrame(crowded, "lang string, lead string").withColumn("more", F.lit(1)))
+        out = out.join(small, ["lang", "lead"], "left").withColumn("taken", F.col("taken") + F.coalesce("more", F.lit(0))).drop("more")
+    return out.drop("lead").repartition(parts, "lang", F.expr("substring_index(phrase, ' ', taken)"))
 
 
 def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:
