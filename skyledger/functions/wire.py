@@ -24,35 +24,43 @@ def value_text(value: str | Column = "value") -> Column:
     return F.try_validate_utf8(c.cast("string"))
 
 
-def whole_json(text: Column) -> Column:
-    """The one JSON value that a text consists of; null if anything is broken or follows it.
+# Only what the JSON standard allows.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The parser stops after the first value.  Inside brackets of either kind,
-    whatever follows the value is an error.
+
+def parse_objects(text: Column, fields: str) -> Column:
+    """The JSON objects that a text lists, as structs: one for a text that is an object, null if anything is broken.
+
+    Of a repeated key the last value counts.  The parser stops after the first
+    value, so the text is put in brackets: whatever follows an object is then an
+    error or another element.  Only a closing bracket after a brace could end the
+    list early, and such texts are tried in other brackets first.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(keyed.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    keyed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v struct<{fields}>", _STRICT)["v"]
+    whole = F.when(~text.rlike(r"\}\s*\]") | keyed.isNotNull(), text)
+    return F.from_json(F.concat(F.lit("["), whole, F.lit("]")), f"array<struct<{fields}>>", _STRICT)
 
 
-def parse_report(text: Column) -> Column:
-    """Parse message text to a struct of the wire fields, whose types are fixed.
+def with_parsed(messages: DataFrame, text: Column, to: str) -> DataFrame:
+    """Add the wire fields of each message as a struct ``to``; null where the text isn't one whole object.
 
-    A null, empty, broken or non-object value gives all-null fields; a field
-    of the wrong JSON type is null; a quoted ``"NaN"`` number is NaN.
+    Spark copies plain column expressions into every filter and column that
+    uses them.  It doesn't look through ``explode``, so the parser runs once.
     """
-    report = whole_json(text)
+    objects = parse_objects(text, ", ".join(f"{f} variant" for f in WIRE_FIELDS))
+    return (messages.select("*", F.explode(F.array(objects)).alias(to))
+            .withColumn(to, F.when(F.size(to) == 1, F.get(to, F.lit(0)))))
 
-    def field(name: str) -> Column:
-        value = F.try_variant_get(report, f"$.{name}", "variant")
-        kind, said = F.schema_of_variant(value), F.try_variant_get(report, f"$.{name}", "string")
-        if name in TEXT_FIELDS:
-            return F.when(kind == "STRING", said).alias(name)
-        number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-        return (F.when(number, F.try_variant_get(report, f"$.{name}", "double"))
-                .when((kind == "STRING") & (said == "NaN"), F.lit(float("nan"))).alias(name))
 
-    return F.struct(*map(field, WIRE_FIELDS))
+def wire_field(parsed: Column, name: str) -> Column:
+    """A field of its fixed type: null for another JSON type, NaN for a quoted ``"NaN"`` number."""
+    value = parsed[name]
+    kind, said = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    if name in TEXT_FIELDS:
+        return F.when(kind == "STRING", said).alias(name)
+    number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    return (F.when(number, F.try_variant_get(value, "$", "double"))
+            .when((kind == "STRING") & (said == "NaN"), F.lit(float("nan"))).alias(name))
 
 
 def parse_time(text: Column) -> Column:
@@ -60,6 +68,10 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
 
 
+def _output_name(column: str) -> str:
+    return "broker_ts" if column == "timestamp" else column
+
+
 def decode_reports(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode the ``value`` of topic records into the wire fields.
 
@@ -69,10 +81,10 @@ def decode_reports(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     not tell it apart from the wire key ``Timestamp``.
     """
     keep = keep or []
-    kept = [F.col(c).alias("broker_ts") if c == "timestamp" else F.col(c) for c in keep]
-    parsed = messages.select(*kept, parse_report(value_text("value")).alias("_r"))
-    return parsed.select(*[c if c != "timestamp" else "broker_ts" for c in keep],
-                         *[F.col("_r")[f].alias(f) for f in WIRE_FIELDS])
+    kept = [F.col(c).alias(_output_name(c)) for c in keep]
+    parsed = with_parsed(messages, value_text("value"), "_report")
+    typed = F.struct(*(wire_field(F.col("_report"), f) for f in WIRE_FIELDS))
+    return parsed.select(*kept, F.explode(F.array(typed)).alias("_typed")).select(*map(_output_name, keep), "_typed.*")
 
 
 def to_reports(wire: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -112,6 +124,7 @@ def to_wire_fields(positions: DataFrame) -> DataFrame:
 
 def json_kind(text: Column) -> Column:
     """Classify message text: 'object', 'array', 'scalar' or 'invalid' (null in, null out)."""
-    kind = F.schema_of_variant(whole_json(text))
-    return (F.when(text.isNull(), F.lit(None).cast("string")).when(kind.isNull(), "invalid")
-            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("scalar"))
+    any_value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v variant", _STRICT)["v"]
+    kind = F.schema_of_variant(any_value)
+    return (F.when(text.isNull(), F.lit(None).cast("string")).when(F.size(parse_objects(text, "Tag variant")) == 1, "object")
+            .when(kind.isNull(), "invalid").when(kind.startswith("ARRAY"), "array").otherwise("scalar"))

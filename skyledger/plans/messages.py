@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.functions.geo import valid_coordinates
-from skyledger.functions.wire import decode_reports, json_kind, parse_time, to_reports, value_text
+from skyledger.functions.wire import decode_reports, json_kind, parse_time, to_reports, value_text, wire_field, with_parsed
 from skyledger.plans.common import stored
 from skyledger.session import ensure_utc
 from skyledger.sources import read_messages
@@ -24,18 +24,15 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``outcome``: the first decoding problem of each record, or 'valid'."""
-    text = value_text("value")
-    staged = messages.select("*", text.alias("_text"))
-    staged = staged.select("*", json_kind(F.col("_text")).alias("_kind"),
-                           F.from_json(F.col("_text"), "Lat double, Lon double, Timestamp string").alias("_r"))
+    staged = with_parsed(messages.select("*", value_text("value").alias("_text")), F.col("_text"), "_report")
+    field = lambda name: wire_field(F.col("_report"), name)
     outcome = (F.when(F.col("value").isNull(), F.lit("null_value"))
                .when(F.octet_length("value") == 0, F.lit("empty"))
-               .when(F.col("_kind") == "invalid", F.lit("not_json"))
-               .when(F.col("_kind") != "object", F.lit("not_object"))
-               .when(~valid_coordinates(F.col("_r.Lat"), F.col("_r.Lon")), F.lit("bad_coordinates"))
-               .when(parse_time(F.col("_r.Timestamp")).isNull(), F.lit("bad_timestamp"))
+               .when(F.col("_report").isNull(), F.when(json_kind(F.col("_text")).isin("array", "scalar"), "not_object").otherwise("not_json"))
+               .when(~valid_coordinates(field("Lat"), field("Lon")), F.lit("bad_coordinates"))
+               .when(parse_time(field("Timestamp")).isNull(), F.lit("bad_timestamp"))
                .otherwise(F.lit("valid")))
-    return staged.withColumn("outcome", outcome).drop("_kind", "_r")
+    return staged.withColumn("outcome", outcome).drop("_report")
 
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

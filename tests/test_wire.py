@@ -40,6 +40,20 @@ def test_values_that_only_look_right(spark):
     assert found[5]["destination"] is None and found[7]["alt"] is None
 
 
+def test_repeated_keys_and_second_values(spark):
+    # Made-up message values: keys given twice, and texts that hold more than one value.
+    values = ['{"Tag":"A","X":1,"X":2}', '{"Tag":"A","Tag":"B"}', '{"Tag":"A"}] x', '{"Tag":"A"},{"Tag":"B"}',
+              '{"Tag":"A","X":[{"y":1} ]}', ' {"Tag":"A"}\n', '{"Tag":"A"}]}', '{"Tag":{"a":1,"a":2},"To":"B"}']
+    rows = decode_reports(_messages(spark, values), keep=["offset"]).orderBy("offset").collect()
+    assert [r["Tag"] for r in rows] == ["A", "B", None, None, "A", "A", None, None] and rows[7]["To"] == "B"
+
+
+def test_messages_are_parsed_once(spark):
+    wire = decode_reports(_messages(spark, ["{}"]), keep=["offset"]).where("Lat > 0 AND Lon > 0 AND Tag = 'A'")
+    plan = wire._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 2  # the second is for texts with a bracket after a brace
+
+
 def test_json_kinds(spark):
     values = ['{"a":1}', '[1]', '5', '"s"', 'nope', '{"a":', None]
     df = spark.createDataFrame([(v,) for v in values], "t string")
