@@ -186,8 +186,13 @@ def _refine_lists(level: int, to: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return refine
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Largest index, in bytes, that is sent to every task."""
+    return int(spark.conf.get("skyledger.index.broadcastMaxBytes", str(DEFAULT_BROADCAST_BYTES)))
+
+
 def build_place_index(spark: SparkSession, populated: DataFrame, level: int | None = None,
-                      broadcast_limit: int | None = None) -> PlaceIndex:
+                      most_bytes: int | None = None) -> PlaceIndex:
     """Build the exact candidate table for ``populated`` places.
 
     ``populated`` has place_id, lat, lon, country (see
@@ -200,9 +205,7 @@ def build_place_index(spark: SparkSession, populated: DataFrame, level: int | No
     pv = _place_vectors(populated)
     if level is None:
         level = choose_level(pv.count())
-    limit = broadcast_limit
-    if limit is None:
-        limit = int(spark.conf.get("skyledger.index.broadcastMaxBytes", str(DEFAULT_BROADCAST_BYTES)))
+    limit = most_bytes if most_bytes is not None else broadcast_limit(spark)
     corner = F.explode(F.array(F.lit(-1), F.lit(0)))
     cells = pv.repartition(spark.sparkContext.defaultParallelism).select("*", corner.alias("cx")).select("*", corner.alias("cy")).select("*", corner.alias("cz"))
     for k in range(1, min(level, _SPREAD_LEVEL) + 1):

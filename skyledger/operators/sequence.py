@@ -3,9 +3,10 @@
 A plain ``Window.partitionBy(tag)`` sends every report of a call sign to one
 task, and placeholder call signs hold a large share of all rows.  Here a key is
 cut into chunks by a column expression that never falls along the order, such
-as the date of a timestamp.  A window works inside each chunk, and one summary
-row per chunk carries the state of the chunks before it.  Chunks depend on the
-values alone, so the result is the same however Spark partitions or retries.
+as the hour of a timestamp.  A window works inside each chunk, and one summary
+row per chunk carries the state of the chunks before it.  Both read the same
+shuffled rows, so whatever made the rows runs once.  Chunks depend on the values
+alone, so the result is the same however Spark partitions or retries.
 """
 
 from __future__ import annotations
@@ -13,6 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
+def _in_chunks(df: DataFrame, key: str, chunk: Column | None) -> DataFrame:
+    """Rows with their ``_chunk``, shuffled by key and chunk if there is more than one."""
+    if chunk is None:
+        return df.withColumn("_chunk", F.lit(0))
+    return df.withColumn("_chunk", chunk).repartition(key, "_chunk")
+
+
 def _with_summary(rows: DataFrame, key: str, summary: DataFrame) -> DataFrame:
     """Join the summary (_key, _chunk2, ...) of each row's chunk."""
     return rows.join(summary, rows[key].eqNullSafe(summary["_key"]) & rows["_chunk"].eqNullSafe(summary["_chunk2"]), "left")
@@ -26,7 +34,7 @@ def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], c
     id).  A key's first row gets nulls; null keys form one key.  ``chunk`` must
     never fall along ``order``; without it a key is one chunk.
     """
-    rows = df.withColumn("_chunk", F.lit(0) if chunk is None else chunk)
+    rows = _in_chunks(df, key, chunk)
     inside = Window.partitionBy(key, "_chunk").orderBy(*order)
     found = rows.withColumn("_prev", F.lag(F.struct(*carry)).over(inside))
     previous = F.col("_prev")
@@ -40,7 +48,7 @@ def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], c
 
 def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str, chunk: Column | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same ``key`` up to and with this one in ``order``."""
-    rows = df.withColumn("_chunk", F.lit(0) if chunk is None else chunk)
+    rows = _in_chunks(df, key, chunk)
     so_far = lambda of, last: of.rowsBetween(Window.unboundedPreceding, last)
     found = rows.withColumn("_inside", F.sum(value).over(so_far(Window.partitionBy(key, "_chunk").orderBy(*order), 0)))
     total = F.col("_inside")

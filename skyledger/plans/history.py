@@ -10,6 +10,8 @@ one-row table.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.functions.geo import coordinate_problem, valid_coordinates
@@ -61,7 +63,7 @@ def reports_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_to_messages(spark: SparkSession, data_dir: str, bounds: str = "open", target: str | None = None,
-                        broker: dict[str, str] | None = None) -> DataFrame:
+                        broker: Broker | None = None) -> DataFrame:
     """Send stored history as topic messages in one-minute slices, time-ordered.
 
     One JSON value per report off the slice boundaries, ordered by slice,
@@ -74,7 +76,7 @@ def history_to_messages(spark: SparkSession, data_dir: str, bounds: str = "open"
 
 def range_to_messages(spark: SparkSession, data_dir: str, start: str = "2026-05-05 00:00:00",
                       end: str = "2026-05-05 06:00:00", target: str | None = None,
-                      broker: dict[str, str] | None = None) -> DataFrame:
+                      broker: Broker | None = None) -> DataFrame:
     """Send the reports strictly between start and end (UTC) as messages, ordered by time."""
     pos = positions(spark, data_dir)
     lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
@@ -83,21 +85,52 @@ def range_to_messages(spark: SparkSession, data_dir: str, start: str = "2026-05-
     return send_messages(messages, ["timestamp", "position_id"], target, broker).select("position_id", "value")
 
 
-def send_messages(messages: DataFrame, order: list[str], target: str | None = None,
-                  broker: dict[str, str] | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Broker:
+    """A topic to send to: the connector's name and options, and how many partitions the topic has.
+
+    Messages go out in ``steps`` time ranges, one after the other, so that no
+    partition runs far ahead of the others.
+    """
+
+    options: dict[str, str]
+    partitions: int = 8
+    steps: int = 16
+    fmt: str = "kafka"
+
+
+def send_messages(messages: DataFrame, order: list[str], target: str | None = None, broker: Broker | None = None) -> DataFrame:
     """Send one null-key message per row of ``messages`` in the given order, and return what was sent.
 
     Messages land in the folder ``target`` (by default a new work folder), files
-    and rows in order.  ``broker`` has the options of a broker's topic; one task
-    then sends all messages, since parallel senders would mix them up.
+    and rows in order.  With a ``broker`` they also go to its topic.
     """
     keyed = messages.withColumn("key", F.lit(None).cast("binary"))
     sent = stored(keyed.orderBy(*order), target, "sent-messages").orderBy(*order)
     if broker is not None:
-        sent.select("key", F.col("value").cast("binary").alias("value")).coalesce(1).write.format("kafka").options(**broker).save()
+        publish(sent, order, broker)
     return sent
 
 
+def publish(messages: DataFrame, order: list[str], broker: Broker) -> None:
+    """Send stored messages to a broker by many tasks, in order within each topic partition.
+
+    Each message gets a fixed partition, and one task sends all messages of a
+    partition that fall into the present time range, sorted.  A retried task sends its
+    range again, as any sender does that must not lose messages.
+    """
+    cuts = messages.agg(F.percentile_approx(F.unix_micros("timestamp"), [i / broker.steps for i in range(1, broker.steps)])).first()[0] or []
+    edges = [None, *sorted(set(cuts)), None]
+    at = F.unix_micros("timestamp")
+    placed = messages.withColumn("partition", F.pmod(F.xxhash64(*order), F.lit(broker.partitions)).cast("int"))
+    for low, high in zip(edges, edges[1:]):
+        step = placed if low is None else placed.where(at > low)
+        step = step if high is None else step.where(at <= high)
+        (step.repartition(broker.partitions, "partition").sortWithinPartitions("partition", *order)
+         .select("partition", "key", F.col("value").cast("binary").alias("value"))
+         .write.format(broker.fmt).options(**broker.options).mode("append").save())
+
+
 def validate_history(spark: SparkSession, data_dir: str, valid_target: str | None = None,
                      quarantine_target: str | None = None, on_invalid: str = "quarantine") -> DataFrame:
     """Check the coordinates of every stored report: valid flag and the problem found.

@@ -342,3 +342,57 @@ FROM (
   FROM located, (VALUES (0), (1)) v(k) WHERE "timestamp" IS NOT NULL
 ) GROUP BY ws, country
 """
+
+CLOSE_ENCOUNTERS_SQL = """
+WITH r AS (
+  SELECT position_id, translate(trim(tag, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS flight,
+         "timestamp" AS ts, radians(lat) AS la, radians(lon) AS lo, alt
+  FROM positions
+  WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND "timestamp" IS NOT NULL AND alt IS NOT NULL AND NOT isnan(alt)
+), pairs AS (
+  SELECT a.flight AS flight_a, b.flight AS flight_b, least(a.ts, b.ts) AS ts,
+         2 * 6371.0 * asin(sqrt(pow(sin((a.la - b.la) / 2), 2) + cos(a.la) * cos(b.la) * pow(sin((a.lo - b.lo) / 2), 2))) AS km
+  FROM r a JOIN r b ON a.flight < b.flight AND a.ts BETWEEN b.ts - INTERVAL 10 SECONDS AND b.ts + INTERVAL 10 SECONDS
+                   AND abs(a.alt - b.alt) < 1000
+  WHERE a.flight <> '' AND b.flight <> ''
+)
+SELECT flight_a, flight_b, count(*) AS encounters, min(km) AS min_km, min(ts) AS first_ts
+FROM pairs WHERE km <= 9.26 GROUP BY flight_a, flight_b
+"""
+
+# The load is counted anew at the start of every report, where alone it can rise.
+PEAK_AIRSPACE_LOAD_SQL = LOCATED_POSITIONS_CTE + """
+, spans AS (
+  SELECT tag, country, "timestamp" AS since,
+         least(coalesce(lead("timestamp") OVER (PARTITION BY tag ORDER BY "timestamp", position_id), TIMESTAMPTZ '9999-01-01'),
+               "timestamp" + INTERVAL 15 MINUTES) AS until
+  FROM located WHERE "timestamp" IS NOT NULL
+), loads AS (
+  SELECT m.country, m.since, count(*) AS flights
+  FROM (SELECT DISTINCT country, since FROM spans WHERE until > since) m
+  JOIN spans s ON s.country IS NOT DISTINCT FROM m.country AND s.since <= m.since AND s.until > m.since
+  GROUP BY m.country, m.since
+)
+SELECT country, max(flights) AS peak_flights, arg_min(since, (-flights, since)) AS peak_start FROM loads GROUP BY country
+"""
+
+GAZETTEER_DENSITY_BY_CELL_SQL = """
+WITH v AS (
+  SELECT unnest(range(0, 11)) AS level, round(cos(radians(latitude)) * cos(radians(longitude)), 12) AS x,
+         round(cos(radians(latitude)) * sin(radians(longitude)), 12) AS y, round(sin(radians(latitude)), 12) AS z
+  FROM places WHERE feature_class = 'P' AND abs(latitude) <= 90 AND abs(longitude) <= 180
+)
+SELECT level::INT AS level, least(floor((x + 1) / 2 * pow(2, level)), pow(2, level) - 1)::INT AS cell_x,
+       least(floor((y + 1) / 2 * pow(2, level)), pow(2, level) - 1)::INT AS cell_y,
+       least(floor((z + 1) / 2 * pow(2, level)), pow(2, level) - 1)::INT AS cell_z, count(*) AS places
+FROM v GROUP BY ALL
+"""
+
+REPLAY_TO_CHART_FEED_SQL = LOCATED_POSITIONS_CTE + """
+, counted AS (
+  SELECT DISTINCT country, tag FROM located
+  WHERE (epoch_us("timestamp") - (SELECT min(epoch_us("timestamp")) FROM positions)) % 60000000 <> 0
+)
+SELECT coalesce(n.name, c.country) AS id, c.datum
+FROM (SELECT country, count(*) AS datum FROM counted GROUP BY country) c LEFT JOIN country_names n ON n.country = c.country
+"""

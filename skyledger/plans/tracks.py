@@ -7,7 +7,7 @@ huge share of the rows balanced across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from skyledger.functions.geo import great_circle_km, valid_coordinates
 from skyledger.operators.graph import connected_components
@@ -17,6 +17,11 @@ from skyledger.plans.common import located_positions, positions
 ORDER = ["timestamp", "position_id"]
 
 
+def hour() -> Column:
+    """Chunk of a report in its call sign's sequence; a call sign that many aircraft share has many."""
+    return F.date_trunc("hour", "timestamp")
+
+
 def _seconds_between(later: str, earlier: str):
     return (F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))) / 1e6
 
@@ -29,7 +34,7 @@ def _moved():
 def _located_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     located = located_positions(spark, data_dir, timed=True)
     return with_previous(located.select("tag", "position_id", "timestamp", "country"),
-                         "tag", ORDER, ["country", "timestamp"], F.to_date("timestamp"))
+                         "tag", ORDER, ["country", "timestamp"], hour())
 
 
 def border_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +86,7 @@ def flight_track_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(alt_ok, F.col("alt"))).alias("max_alt"))
     track = pos.where(valid_coordinates() & F.col("timestamp").isNotNull()) \
                .select("tag", "position_id", "timestamp", "lat", "lon")
-    legs = with_previous(track, "tag", ORDER, ["lat", "lon"], F.to_date("timestamp"))
+    legs = with_previous(track, "tag", ORDER, ["lat", "lon"], hour())
     leg_km = F.when(F.col("prev_lat").isNotNull(), great_circle_km("prev_lat", "prev_lon", "lat", "lon"))
     path = legs.groupBy(F.col("tag").alias("ptag")).agg(F.coalesce(F.sum(leg_km), F.lit(0.0)).alias("path_km"))
     out = base.join(path, base["tag"].eqNullSafe(path["ptag"]), "left")
@@ -93,11 +98,11 @@ def flight_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
     """Split each call sign's reports into flights at pauses longer than the gap."""
     timed = positions(spark, data_dir).where(F.col("timestamp").isNotNull()) \
                                       .select("tag", "position_id", "timestamp")
-    seq = with_previous(timed, "tag", ORDER, ["timestamp"], F.to_date("timestamp"))
+    seq = with_previous(timed, "tag", ORDER, ["timestamp"], hour())
     starts = seq.withColumn("_start", F.when(
         F.col("prev_timestamp").isNull()
         | (_seconds_between("timestamp", "prev_timestamp") > gap_minutes * 60), 1).otherwise(0))
-    numbered = running_sum(starts, "tag", ORDER, "_start", "session", F.to_date("timestamp"))
+    numbered = running_sum(starts, "tag", ORDER, "_start", "session", hour())
     return (numbered.groupBy("tag", F.col("session").cast("int").alias("session"))
             .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
                  F.count(F.lit(1)).alias("reports")))
@@ -107,7 +112,7 @@ def speed_outliers(spark: SparkSession, data_dir: str, max_kmh: float = 1500.0)
     """Reports implying an impossible ground speed from the same flight's previous report."""
     track = positions(spark, data_dir).where(valid_coordinates() & F.col("timestamp").isNotNull()) \
         .select("tag", "position_id", "timestamp", "lat", "lon")
-    legs = with_previous(track, "tag", ORDER, ["position_id", "timestamp", "lat", "lon"], F.to_date("timestamp"))
+    legs = with_previous(track, "tag", ORDER, ["position_id", "timestamp", "lat", "lon"], hour())
     gap = _seconds_between("timestamp", "prev_timestamp")
     speed = great_circle_km("prev_lat", "prev_lon", "lat", "lon") / (F.col("gap_seconds") / 3600.0)
     legs = legs.where(F.col("prev_timestamp").isNotNull()).withColumn("gap_seconds", gap) \
@@ -122,7 +127,7 @@ def altitude_anomalies(spark: SparkSession, data_dir: str, max_alt: float = 6000
     rows = positions(spark, data_dir).where(
         F.col("timestamp").isNotNull() & F.col("alt").isNotNull() & ~F.isnan("alt")) \
         .select("tag", "position_id", "timestamp", "alt")
-    seq = with_previous(rows, "tag", ORDER, ["timestamp", "alt"], F.to_date("timestamp"))
+    seq = with_previous(rows, "tag", ORDER, ["timestamp", "alt"], hour())
     gap_min = _seconds_between("timestamp", "prev_timestamp") / 60.0
     rate = F.when(F.col("prev_timestamp").isNotNull() & (gap_min > 0),
                   F.abs(F.col("alt") - F.col("prev_alt")) / gap_min)

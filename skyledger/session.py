@@ -9,13 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in this library assumes.  UTC keeps report days and
-# hours independent of the machine the job runs on.
+# hours independent of the machine the job runs on.  Live views keep every flight
+# that they have seen, so their state belongs on disk, not in executors' memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -92,5 +95,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "ensure_utc", "checkpoint_root", "new_work_dir",
+def numbered_folders(spark: SparkSession, path: str, name: str, finished: bool = False) -> list[int]:
+    """The numbers N of all folders ``name=N`` in ``path``, rising; with ``finished`` just those that Spark wrote to the end."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found = [f.getPath() for f in fs.listStatus(hpath) if f.isDirectory() and f.getPath().getName().startswith(f"{name}=")]
+    return sorted(int(f.getName().split("=")[1]) for f in found if not finished or path_exists(spark, f"{f}/_SUCCESS"))
+
+
+__all__ = ["build_session", "ensure_utc", "checkpoint_root", "new_work_dir", "numbered_folders",
            "path_exists", "share_package"]

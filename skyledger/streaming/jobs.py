@@ -31,7 +31,7 @@ from skyledger.plans.messages import quarantine_reason
 from skyledger.session import ensure_utc, new_work_dir, path_exists
 from skyledger.sources import POSITION_COLUMNS, read_country_names, table_path
 from skyledger.sources.topic import read_messages_stream
-from skyledger.streaming.sinks import KeyedLogSink, ReplaceSink, read_current, read_latest_batch, read_log
+from skyledger.streaming.sinks import KeyedLogSink, KeyedStore, ReplaceSink, read_current, read_latest_batch, read_log
 
 @dataclass(frozen=True)
 class Topic:
@@ -131,33 +131,37 @@ def country_counts_stream(wire: DataFrame, index: PlaceIndex, on_invalid: str =
             .select(F.col("Country").alias("_id"), "Country", "Count"))
 
 
-def start_live_country_counts(spark: SparkSession, source: str, places_dir: str, checkpoint: str, target: str,
+def start_live_country_counts(spark: SparkSession, source: str, places_dir: str, checkpoint: str, target: str | KeyedStore,
                               fmt: str = "parquet", options: dict | None = None, on_invalid: str = "drop",
                               available_now: bool = True, echo: bool = False) -> StreamingQuery:
     """Start the live country counts: topic in, keyed upserts by country out."""
     counts = country_counts_stream(message_stream(spark, source, fmt, options), place_index(spark, places_dir),
                                    on_invalid)
     return _writer(counts, "update", checkpoint, available_now) \
-        .foreachBatch(KeyedLogSink(target, echo=echo)).start()
+        .foreachBatch(KeyedLogSink(target, echo=echo, keys=["_id"])).start()
+
+
+def _live_counts(spark: SparkSession, data_dir: str, checkpoint: str, sink: KeyedLogSink, on_invalid: str, topic: Topic) -> None:
+    counts = country_counts_stream(topic.reports(spark, data_dir), place_index(spark, data_dir), on_invalid)
+    topic.run(_writer(counts, "update", checkpoint).foreachBatch(sink))
 
 
 def live_country_counts(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
-                        target: str | None = None, on_invalid: str = "drop") -> DataFrame:
-    """Live distinct flights per country from the topic, upserted by country."""
+                        target: str | KeyedStore | None = None, on_invalid: str = "drop",
+                        topic: Topic = LANDED) -> DataFrame:
+    """Live distinct flights per country from the topic, upserted by country into a folder or a document store."""
     checkpoint = checkpoint or new_work_dir(spark, "live-counts-ckpt")
     target = target or new_work_dir(spark, "live-counts")
-    _run(start_live_country_counts(spark, table_path(data_dir, "messages"), data_dir, checkpoint, target,
-                                   on_invalid=on_invalid))
+    _live_counts(spark, data_dir, checkpoint, KeyedLogSink(target, keys=["_id"]), on_invalid, topic)
     return read_current(spark, target, COUNT_SCHEMA, ["_id"]).select("_id", "Country", "Count")
 
 
 def console_count_updates(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
-                          target: str | None = None) -> DataFrame:
+                          target: str | None = None, topic: Topic = LANDED) -> DataFrame:
     """Print each micro-batch of changed live counts; return the landed update log."""
     checkpoint = checkpoint or new_work_dir(spark, "console-counts-ckpt")
     target = target or new_work_dir(spark, "console-counts")
-    _run(start_live_country_counts(spark, table_path(data_dir, "messages"), data_dir, checkpoint, target,
-                                   echo=True))
+    _live_counts(spark, data_dir, checkpoint, KeyedLogSink(target, echo=True, keys=["_id"]), "drop", topic)
     return read_log(spark, target, COUNT_SCHEMA).select("batch_id", "_id", "Country", "Count")
 
 
@@ -186,7 +190,7 @@ def history_counts_incremental(spark: SparkSession, data_dir: str, checkpoint: s
         F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
         F.col("tag").alias("Tag"), F.col("lat").alias("Lat"), F.col("lon").alias("Lon"))
     counts = country_counts_stream(rows, place_index(spark, data_dir))
-    _run(_writer(counts, "update", checkpoint, True).foreachBatch(KeyedLogSink(target)).start())
+    _run(_writer(counts, "update", checkpoint, True).foreachBatch(KeyedLogSink(target, keys=["_id"])).start())
     return read_current(spark, target, COUNT_SCHEMA, ["_id"]).select("_id", "Country", "Count")
 
 
@@ -221,7 +225,7 @@ def stream_latest_positions(spark: SparkSession, data_dir: str, checkpoint: str
                                   F.col("Lon").alias("lon"), F.col("Alt").alias("alt"),
                                   "country")).alias("r"))
               .select("tag", "r.ts", "r.lat", "r.lon", "r.alt", "r.country"))
-    topic.run(_writer(latest, "update", checkpoint).foreachBatch(KeyedLogSink(target)))
+    topic.run(_writer(latest, "update", checkpoint).foreachBatch(KeyedLogSink(target, keys=["tag"])))
     schema = "tag string, ts timestamp, lat double, lon double, alt double, country string"
     return read_current(spark, target, schema, ["tag"])
 
@@ -237,7 +241,7 @@ def stream_hourly_country_traffic(spark: SparkSession, data_dir: str, checkpoint
     visits = located.select(F.date_trunc("hour", "ts").alias("window_start"), "country",
                             F.col("Tag").alias("tag")).dropDuplicates(["window_start", "country", "tag"])
     counts = visits.groupBy("window_start", "country").agg(F.count(F.lit(1)).alias("flights"))
-    topic.run(_writer(counts, "update", checkpoint).foreachBatch(KeyedLogSink(target)))
+    topic.run(_writer(counts, "update", checkpoint).foreachBatch(KeyedLogSink(target, keys=["window_start", "country"])))
     schema = "window_start timestamp, country string, flights bigint"
     return read_current(spark, target, schema, ["window_start", "country"])
 
@@ -348,7 +352,7 @@ def stream_border_crossings(spark: SparkSession, data_dir: str, checkpoint: str
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     out = located.groupBy("tag").applyInPandasWithState(
         _count_crossings, CROSSING_OUT, CROSSING_STATE, "update", GroupStateTimeout.NoTimeout)
-    topic.run(_writer(out, "update", checkpoint).foreachBatch(KeyedLogSink(target)))
+    topic.run(_writer(out, "update", checkpoint).foreachBatch(KeyedLogSink(target, keys=["tag"])))
     return read_current(spark, target, CROSSING_OUT, ["tag"])
 
 
@@ -362,8 +366,6 @@ def stream_flight_sessions(spark: SparkSession, data_dir: str, checkpoint: str |
     session is appended once.  Sessions still open when the run ends aren't in
     the result; the next run on the same checkpoint carries them on.
     """
-    # A call sign that many aircraft share becomes few sessions before it is shuffled.
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     checkpoint = checkpoint or new_work_dir(spark, "sessions-ckpt")
     target = target or new_work_dir(spark, "sessions")
     wire = topic.reports(spark, data_dir)
@@ -372,7 +374,14 @@ def stream_flight_sessions(spark: SparkSession, data_dir: str, checkpoint: str |
                 .groupBy(F.col("Tag").alias("tag"), F.session_window("ts", gap).alias("s"))
                 .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("reports"))
                 .select("tag", "start_ts", "end_ts", "reports"))
-    topic.run(_writer(sessions, "append", checkpoint).format("parquet").option("path", target))
+    # A call sign that many aircraft share becomes few sessions before it is shuffled.
+    setting = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        topic.run(_writer(sessions, "append", checkpoint).format("parquet").option("path", target))
+    finally:
+        spark.conf.set(setting, before)
     return _landed(spark, target, "tag string, start_ts timestamp, end_ts timestamp, reports bigint")
 
 
@@ -393,7 +402,7 @@ def stream_chart_feed(spark: SparkSession, data_dir: str, checkpoint: str | None
                            F.col("Country") == F.col("_c"), "left")
                 .select("_id", F.coalesce("name", "Country").alias("id"), F.col("Count").alias("datum")))
 
-    _run(_writer(current, "update", checkpoint, True).foreachBatch(KeyedLogSink(target, transform=named)).start())
+    _run(_writer(current, "update", checkpoint, True).foreachBatch(KeyedLogSink(target, transform=named, keys=["_id"])).start())
     return read_current(spark, target, "_id string, id string, datum bigint", ["_id"]).select("id", "datum")
 
 

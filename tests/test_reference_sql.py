@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from skyledger.plans import countries, counts_log, geocode, history, reference_sql, routes, tracks
+from skyledger.plans import airspace, countries, counts_log, geocode, history, reference_sql, routes, tracks
 
 CASES = [
     (countries.history_country_counts, reference_sql.HISTORY_COUNTRY_COUNTS_SQL),
@@ -14,6 +14,11 @@ CASES = [
     (geocode.geocode_history, reference_sql.GEOCODE_HISTORY_SQL),
     (geocode.country_function_sql, reference_sql.COUNTRY_FUNCTION_SQL),
     (tracks.border_crossings, reference_sql.BORDER_CROSSINGS_SQL),
+    (airspace.close_encounters, reference_sql.CLOSE_ENCOUNTERS_SQL),
+    (airspace.peak_airspace_load, reference_sql.PEAK_AIRSPACE_LOAD_SQL),
+    (tracks.country_dwell_time, reference_sql.COUNTRY_DWELL_TIME_SQL),
+    (tracks.speed_outliers, reference_sql.SPEED_OUTLIERS_SQL),
+    (tracks.altitude_anomalies, reference_sql.ALTITUDE_ANOMALIES_SQL),
     (tracks.flight_sessions, reference_sql.FLIGHT_SESSIONS_SQL),
     (tracks.flight_track_stats, reference_sql.FLIGHT_TRACK_STATS_SQL),
     (history.reports_per_slice, reference_sql.REPORTS_PER_SLICE_SQL),
