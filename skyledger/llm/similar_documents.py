@@ -159,14 +159,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "similar-documents")
-    share = min(1.0, 1.5 * (100 - percent) / 100)  # of all n-grams; more than may be missing from a similar set
+    share = min(0.5, 1.5 * (100 - percent) / 100)  # of all n-grams; more than may be missing from a similar set
+    limit = int(share * (2 ** 64 - 2 ** 11))
 
     @F.pandas_udf("n long, node long, slice array<long>")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        limit = np.uint64(int(share * (2 ** 64 - 2 ** 11)))
         for texts in batches:
             for sets in ngram_sets(texts.fillna("").tolist(), n):
-                yield pd.DataFrame([(len(x), _name(x), x[:np.searchsorted(x, limit)].view(np.int64)) for x in sets],
+                yield pd.DataFrame([(len(x), _name(x), x[:np.searchsorted(x, np.uint64(limit))].view(np.int64)) for x in sets],
                                    columns=["n", "node", "slice"])
 
     docs = docs.select("doc_id", "text")
@@ -178,9 +178,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
                                                           F.count("*").alias("copies"))
     lonely = _alone(all_docs, "node", "slice")
     (copies.join(lonely, "node", "left").where(F.coalesce("alone", F.lit(0)) * 100 <= F.col("n") * (100 - percent))
-     .select("doc_id").distinct().write.parquet(f"{path}/chosen"))
-    chosen = spark.read.parquet(f"{path}/chosen")
-    chosen = _sent_if_small(chosen)
+     .select("doc_id", "node", "alone").write.parquet(f"{path}/chosen"))
+    counted = spark.read.parquet(f"{path}/chosen")
+    chosen = _sent_if_small(counted.select("doc_id").distinct())
 
     @F.pandas_udf("n long, node long, parity array<long>, wide array<long>, members array<long>")
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -193,7 +193,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
      .select(whole("text").alias("s")).select("s.*").write.parquet(f"{path}/sets"))
     sets = spark.read.parquet(f"{path}/sets").where("n > 0")  # a filter before the write would run the function twice
 
-    groups = _groups(_one_each(sets, "node", f"{path}/sets"), percent, path)
+    groups = _groups(_one_each(sets, "node", f"{path}/sets"), counted.where("alone > 0").select("node", "alone"), limit, percent, path)
     named = all_docs.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node")
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     found = named.join(least, "component").select("node", "component_id")
@@ -202,8 +202,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _groups(sets: DataFrame, percent: int, path: str) -> DataFrame:
-    """The groups (node, component) that all links between ``sets`` (node, n, parity, wide, members) form."""
+def _groups(sets: DataFrame, counted: DataFrame, limit: int, percent: int, path: str) -> DataFrame:
+    """The groups (node, component) that all links between ``sets`` (node, n, parity, wide, members) form.
+
+    ``counted`` (node, alone) has the members from 0 to ``limit`` that no other set has.
+    """
     largest = sets.agg(F.max("n")).first()[0] or 1
     ends = size_bands(percent, largest)
     band = lambda size: int(np.searchsorted(ends, size))
@@ -225,7 +228,9 @@ def _groups(sets: DataFrame, percent: int, path: str) -> DataFrame:
 
     # Sets that still have too many members of their own can't link either.
     alone = F.coalesce("alone", F.lit(0))
-    lonely = _sent_if_small(_stored(_alone(sets, "node", "members"), f"{path}/alone"))
+    rest = sets.select("node", F.filter("members", lambda x: (x < 0) | (x >= limit)).alias("members"))
+    lonely = _alone(rest, "node", "members").unionByName(counted).groupBy("node").agg(F.sum("alone").alias("alone"))
+    lonely = _sent_if_small(_stored(lonely, f"{path}/alone"))
     rows = _stored(sets.join(lonely, "node", "left").where(alone * 100 <= F.col("n") * (100 - percent))
                    .select("node", "n", (F.col("n") - alone).alias("shared"), "parity", F.explode(keys("n", "members")).alias("k"))
                    .select("node", "n", "shared", "parity", "k.*"), f"{path}/keys")

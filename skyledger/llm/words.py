@@ -9,11 +9,18 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 
 # White space as Unicode defines it, without blank and line feed.
 OTHER_SPACES = "\t\x0b\x0c\r\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + "\u2028\u2029\u202f\u205f\u3000"
+# Where byte-level tokenizers cut texts before they merge bytes.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LATIN_END = "\u0250"  # which characters are letters is the same in all libraries up to here
 _MARK = "\x01"  # begins a word that has no blank before it
 _SPACES_AND_MARK = frozenset(" \n" + OTHER_SPACES + _MARK)
 _CHUNK = re.compile(" ?[^{0}]+|[{0}]+(?![^{0}])|[{0}]+".format(" \n" + OTHER_SPACES))
@@ -83,36 +90,79 @@ class WordIds:
         self.codes.update(zip(words, range(n, n + len(words))))
         self.used = grown
 
-    def of(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, given as lists of words, and the number of ids in each text."""
-        words = [w for text in texts for w in text]
+    def _known(self, distinct: list) -> np.ndarray:
+        """The number of each of some distinct words in this memory; new words are learned."""
         if len(self.codes) > self.most:
             self._forget()
-        known = len(self.codes)
-        if new := set(words).difference(self.codes):
-            self._learn(list(new))
-        code = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-        self.again[code[code < known]] = True
+        code = np.fromiter(map(self.codes.get, distinct, repeat(-1)), np.int64, len(distinct))
+        self.again[code[code >= 0]] = True
+        if len(new := np.flatnonzero(code < 0)):
+            code[new] = len(self.codes) + np.arange(len(new))
+            self._learn([distinct[i] for i in new.tolist()])
+        return code
+
+    def of_lists(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, given as lists of words, and the number of ids in each text."""
+        words = texts.flatten().dictionary_encode()
+        code = self._known(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+        counts = self.count[code]
+        return self.ids[ragged(self.start[code], counts)], sums(counts, texts.value_lengths().to_numpy())
+
+    def of(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for lists of any objects."""
+        words = [w for text in texts for w in text]
+        distinct = list(set(words))
+        place = dict(zip(distinct, self._known(distinct).tolist()))
+        code = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
         counts = self.count[code]
         return (self.ids[ragged(self.start[code], counts)],
                 sums(counts, np.fromiter(map(len, texts), np.int64, len(texts))))
 
 
+def _is_plain(text: str, special: tuple[str, ...]) -> bool:
+    """Whether single blanks and line feeds are the only white space, all of it between words."""
+    return not ("  " in text or "\n\n" in text or " \n" in text or "\n " in text or text[:1] in (" ", "\n") or text[-1:] in (" ", "\n")
+                or _MARK in text or any(s in text for s in special) or any(c in text for c in OTHER_SPACES))
+
+
 def _marked(text: str, special: tuple[str, ...]) -> list[str]:
-    """Cut a text where a byte-level tokenizer always cuts: a blank opens the word after it.
+    """Cut any text where a byte-level tokenizer always cuts: a blank opens the word after it.
 
     A word stands without that blank; one that has none begins with a mark.
     A text with a special token in it stays whole.
     """
-    if not text:
-        return []
     if any(s in text for s in special):
         return [_MARK + text]
-    if ("  " in text or "\n\n" in text or " \n" in text or "\n " in text or text[0] in " \n" or text[-1] in " \n"
-            or _MARK in text or any(c in text for c in OTHER_SPACES)):
-        return [c[1:] if c[0] == " " and len(c) > 1 and c[1] not in _SPACES_AND_MARK else _MARK + c
-                for c in _CHUNK.findall(text)]
-    return (_MARK + text.replace("\n", f" {_MARK}\n {_MARK}")).split(" ")
+    return [c[1:] if c[0] == " " and len(c) > 1 and c[1] not in _SPACES_AND_MARK else _MARK + c
+            for c in _CHUNK.findall(text)]
+
+
+def marked_words(texts: list[str], special: tuple[str, ...]) -> pa.ListArray:
+    """``_marked`` for many texts.  Arrow cuts plain ones at their blanks."""
+    plain = np.fromiter((bool(t) and _is_plain(t, special) for t in texts), bool, len(texts))
+    easy = pa.array([_MARK + t for t, p in zip(texts, plain) if p], pa.string())
+    cut = pc.split_pattern(pc.replace_substring(easy, "\n", f" {_MARK}\n {_MARK}"), " ")
+    if plain.all():
+        return cut
+    rest = pa.array([_marked(t, special) for t, p in zip(texts, plain) if not p], cut.type)
+    return pa.concat_arrays([cut, rest]).take(pa.array(np.argsort(np.argsort(~plain, kind="stable"), kind="stable")))
+
+
+def _quick_bpe(model: dict, vocab: dict[str, int]) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The same merges for a faster library, and the token id of each of its numbers.
+
+    That library merges any two neighbours that make a token, the lowest first.
+    The result is the same: if merges within a token's bytes come to its last
+    step, they have taken the way that the list of merges gives.
+    """
+    printable = [*range(0x21, 0x7f), *range(0xa1, 0xad), *range(0xae, 0x100)]
+    others = [b for b in range(256) if b not in printable]  # byte-level files write them as U+0100 and on
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    tokens = [*byte, *dict.fromkeys(merged)]
+    ranks = {bytes(byte[c] for c in t): i for i, t in enumerate(tokens)}
+    return (tiktoken.Encoding("byte-level", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}),
+            np.array([vocab[t] for t in tokens], np.uint32))
 
 
 class ByteLevelIds:
@@ -132,38 +182,32 @@ class ByteLevelIds:
         self.library.no_padding()
         self.special = tuple(t["content"] for t in said["added_tokens"])
         vocab = self.library.get_vocab()
+        self.quick, self.quick_ids = _quick_bpe(said["model"], vocab)
         self.opens = np.zeros(max(vocab.values()) + 1, bool)  # tokens that begin with a blank
         self.opens[[i for t, i in vocab.items() if t[0] == "Ġ"]] = True
         self.memory = WordIds(self._encode)
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # A letter before a full stop or comma that ends the word: the tokenizer cuts between them.
-        ended = np.fromiter((len(w) > 1 and w[-1] in ".," and w[-2].isalpha() for w in words), bool, len(words))
-        stems = [w[:-1] if e else w for w, e in zip(words, ended)]
-        known = set(stems)
-        plain = [w for w in known if w.isalpha()]
-        rest = [w for w in known if not w.isalpha()]
-        ids, counts = self._ids([w[1:] if w[0] == _MARK else f" {w}" for w in rest] + [".", ","])
-        if plain:  # strings of many words: each word begins at a token with a blank
-            more, _ = self._ids([" " + " ".join(plain[i:i + 2000]) for i in range(0, len(plain), 2000)])
-            opens = np.flatnonzero(self.opens[more])
-            ids, counts = np.concatenate((ids, more)), np.concatenate((counts, np.diff(opens, append=len(more))))
-        place = dict(zip(rest + [None, None] + plain, range(len(counts))))
-        starts, stop = np.cumsum(counts) - counts, len(rest)
-        at = np.fromiter(map(place.__getitem__, stems), np.int64, len(stems))
-        out = np.empty(int(counts[at].sum() + ended.sum()), np.uint32)
-        own = np.ones(len(out), bool)
-        own[(np.cumsum(counts[at] + ended) - 1)[ended]] = False
-        out[own] = ids[ragged(starts[at], counts[at])]
-        out[~own] = [ids[starts[stop + (w[-1] == ",")]] for w, e in zip(words, ended) if e]
-        return out, counts[at] + ended
+        """Ids of distinct words.  Common ones are read in strings of many: a token with a blank begins each."""
+        common = np.fromiter((w.isprintable() and (w.isascii() or max(w) < _LATIN_END) for w in words), bool, len(words))
+        many = [w for w, c in zip(words, common) if c]
+        strings = (" " + " ".join(many[i:i + 2000]) for i in range(0, len(many), 2000))
+        ids = self.quick_ids[np.concatenate([np.zeros(0, np.int64), *(self.quick.encode_ordinary(s) for s in strings)]).astype(np.int64)]
+        counts = np.diff(np.flatnonzero(self.opens[ids]), append=len(ids))
+        if len(many) == len(words):
+            return ids, counts
+        more, others = self._ids([w[1:] if w[0] == _MARK else f" {w}" for w, c in zip(words, common) if not c])
+        order = np.argsort(np.argsort(~common, kind="stable"), kind="stable")
+        ids, counts = np.concatenate((ids, more)), np.concatenate((counts, others))
+        return ids[ragged((np.cumsum(counts) - counts)[order], counts[order])], counts[order]
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return self.memory.of([_marked(t, self.special) for t in texts])
+        return self.memory.of_lists(marked_words(texts, self.special))
 
 
 @lru_cache(maxsize=2)

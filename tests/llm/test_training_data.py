@@ -48,6 +48,15 @@ def test_word_memory_gives_the_library_ids():
         assert found == expected_ids(BYTES, texts[part:part + 400])
 
 
+def test_new_words_get_the_library_ids():
+    """Words put together from tokens, where merges compete, and letters of many alphabets."""
+    draw, coder = random.Random(7), words.ByteLevelIds(BYTES)
+    tokens = [t.replace("Ġ", "") for t in coder.library.get_vocab() if "|" not in t and (t.isascii() or t[0] == "Ġ")]
+    made = ["".join(draw.choices(tokens, k=draw.randint(1, 4))) for _ in range(20000)] + [chr(c) + "a" for c in range(0x21, 0x3000)]
+    found = [x.tolist() for x in np.split(*(lambda ids, n: (ids, np.cumsum(n)[:-1]))(*coder._encode(made)))]
+    assert found == expected_ids(BYTES, [f" {w}" for w in made])
+
+
 def test_backtracking_gives_the_library_ids_and_text():
     texts, library = odd_texts(5000, seed=2), Tokenizer.from_str(WORDS)
     ids, counts = bpe.word_bpe(WORDS).encode(texts)
