@@ -62,15 +62,20 @@ class Forest:
             out[:, t] = node - (1 << self.depth) + (t << self.depth)
         return out
 
-    def search(self, query: np.ndarray) -> list[int]:
-        """The first ``visits`` leaves in the order of one priority queue over all trees."""
+    def search(self, query: np.ndarray, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``visits`` leaves in the order of one priority queue over all trees.
+
+        With the ``sizes`` of all leaves it goes on until those of one tree hold ``least`` vectors.
+        """
+        held = np.zeros(len(self.splits), np.int64)
         sides = self.directions @ query
         queue = [(0.0, t, 0, 1) for t in range(len(self.splits))]
         found: list[int] = []
-        while queue and len(found) < self.visits:
+        while queue and (len(found) < self.visits or held.max() < least):
             far, t, level, node = heapq.heappop(queue)
             if level == self.depth:
                 found.append(node - (1 << self.depth) + (t << self.depth))
+                held[t] += 0 if sizes is None else sizes[found[-1]]
                 continue
             margin = sides[t, level] - self.splits[t, node]
             for child, wrong in ((2 * node, max(margin, 0.0)), (2 * node + 1, max(-margin, 0.0))):
@@ -102,22 +107,28 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, recall: float =
     """The ``k`` nearest other vectors, by inner product, of each vector for which ``is_query`` holds.
 
     ``vectors`` has columns vec_id and embedding.  Rows whose vector is null, all
-    zero, of another length than most, or holds null or non-finite numbers take
-    no part.  The forest is fitted on at most ``sample`` vectors; every vector is
-    indexed.  Leaves, and the queries that open them, are cut into blocks of about
-    ``block`` rows, so one crowded leaf is spread over many tasks.
+    zero, or holds null or non-finite numbers take no part.  Vectors of different
+    lengths have no product: each length is searched by itself.  The forest is fitted on
+    at most ``sample`` vectors; every vector is indexed.  Trees are the deeper the
+    more vectors there are.  Leaves, and the queries that open them, are cut into
+    blocks of about ``block`` rows, so one crowded leaf is spread over many tasks.
     Returns query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id.
+    A query with ``k`` or fewer candidates gets them all.
     """
-    spark = vectors.sparkSession
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = (vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("is_query"))
             .where(F.col("vec_id").isNotNull() & F.forall("vector", number) & F.exists("vector", lambda x: x != 0)))
-    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == usual["n"])
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for length in rows.groupBy(F.size("vector").alias("n")).count().collect():
+        found = found.unionByName(_nearest(rows.where(F.size("vector") == length["n"]), length["count"], k, recall, sample, block))
+    return found
+
+
+def _nearest(rows: DataFrame, n: int, k: int, recall: float, sample: int, block: int) -> DataFrame:
+    """The same for ``n`` usable rows (vec_id, vector, is_query) with vectors of one length."""
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(sample).toPandas()
-    forest = Forest(np.stack(chosen["vector"]), k, recall)
+    depth = min(max(0, int(np.log2(n / (16 * k)))), int(np.log2(sample / 16)))
+    forest = Forest(np.stack(chosen["vector"]), k, recall, depth=depth)
     # Of equal vectors only the k + 1 with the smallest ids can be among the k nearest.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     indexed = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
@@ -130,16 +141,18 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, recall: float =
     @F.pandas_udf("array<int>")
     def opened(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for x in batches:
-            yield pd.Series([forest.search(q) for q in x], dtype=object)
+            yield pd.Series([forest.search(q, sizes, k + 1) for q in x], dtype=object)
 
     placed = indexed.select("vec_id", "vector", F.explode(leaves("vector")).alias("leaf"))
+    held = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}  # one row per leaf
+    sizes = np.array([held.get(i, 0) for i in range(forest.splits.size)])
     asked = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "vector", F.explode(opened("vector")).alias("leaf"))
 
-    def blocks(table: DataFrame) -> F.Column:  # blocks of each leaf; there are as many leaves at any size
-        sizes = {r["leaf"]: -(-r["count"] // block) for r in table.groupBy("leaf").count().collect()}
-        return F.coalesce(F.create_map(*(F.lit(x) for pair in (sizes or {0: 1}).items() for x in pair))[F.col("leaf")], F.lit(1))
+    def blocks(counts: dict[int, int]) -> F.Column:  # blocks of each leaf that needs several
+        many = {leaf: -(-count // block) for leaf, count in counts.items() if count > block}
+        return F.coalesce(F.create_map(*(F.lit(x) for pair in (many or {0: 1}).items() for x in pair))[F.col("leaf")], F.lit(1))
 
-    of_vectors, of_queries = blocks(placed), blocks(asked)
+    of_vectors, of_queries = blocks(held), blocks({r["leaf"]: r["count"] for r in asked.groupBy("leaf").count().collect()})
     spread = lambda n: F.explode(F.sequence(F.lit(0), (n - 1).cast("int")))
     left = (asked.withColumn("q", F.pmod(F.xxhash64("query_id"), of_queries).cast("int")).withColumn("v", spread(of_vectors)))
     right = (placed.withColumn("v", F.pmod(F.xxhash64("vec_id"), of_vectors).cast("int")).withColumn("q", spread(of_queries)))

@@ -65,18 +65,28 @@ def learn_text_model(docs: DataFrame) -> TextModel | None:
 
 
 def visible_text(html: Column) -> Column:
-    """Text between tags, without scripts, styles, comments and entities."""
-    return F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>|&#?\w+;", " ")
+    """Text between tags, without scripts, styles, comments and entities.
+
+    A comment, script or style that isn't closed runs to the end of the page, so
+    every character is read once however broken the page is.
+    """
+    return F.regexp_replace(html, r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|<[^<>]*>|&#?\w+;", " ")
 
 
-def page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
+def page_languages(pages: DataFrame, model: TextModel | None) -> DataFrame:
     """The language of ``pages`` (page_id, url, html) among those of ``model``.
 
     Returns page_id, language, probability, text_language (by the text alone)
     and declared.  A missing sign says nothing; a page without any gets the
     commonest language.  Host priors lean on the priors of the domain, and those
-    on all pages.  A page doesn't count for its own prior.
+    on all pages.  A page doesn't count for its own prior.  Repeated rows are pages
+    of their own.  Without a model (no text had a language), every language is null.
     """
+    declared = F.coalesce(F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})", 1)), F.lit(""))
+    if model is None:
+        nothing = lambda name, kind: F.lit(None).cast(kind).alias(name)
+        return pages.select("page_id", nothing("language", "string"), nothing("probability", "double"),
+                            nothing("text_language", "string"), declared.alias("declared"))
     spark, several = pages.sparkSession, range(len(model.languages))
 
     @F.pandas_udf("array<double>")
@@ -86,7 +96,6 @@ def page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
             yield pd.Series([model.posteriors(t) for part in slices(texts) for t in texts[part]], dtype=object)
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[\w+.-]+:)?//(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
-    declared = F.coalesce(F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})", 1)), F.lit(""))
     path = new_work_dir(spark, "page-language")
     (pages.select("page_id", host.alias("host"), F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"),
                   F.regexp_extract(host, r"\.([^.]+)$", 1).alias("suffix"), declared.alias("declared"),

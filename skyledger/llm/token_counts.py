@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from skyledger.llm.words import slices
 from skyledger.session import new_work_dir
@@ -28,12 +28,28 @@ def _library(config: str):
     return tokenizer
 
 
+def _steps(n: str) -> Column:
+    """Counts on a scale of sixteen steps for each doubling."""
+    return F.floor(F.log2(n) * 16)
+
+
+def _least_step(words: DataFrame, common: int) -> int:
+    """The lowest step from which on there are no more than ``common`` words; found from one row per step."""
+    total, least = 0, 64 * 16
+    for row in sorted(words.groupBy(_steps("n").alias("step")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > common:
+            break
+        least = row["step"]
+    return least
+
+
 def count_tokens(docs: DataFrame, config: str, common: int = 1 << 17) -> DataFrame:
     """Rows doc_id, n_bytes, n_tokens for ``docs`` (doc_id, text); null texts count as empty.
 
     ``config`` is the content of a tokenizers file that drops white space, so
-    that the tokens of a text are those of its words.  ``common`` is the number
-    of words in the table that each task receives.
+    that the tokens of a text are those of its words.  ``common`` is the most
+    words in the table that each task receives.  Repeated rows return each time.
     """
     if (library := _library(config)).encode("a b").ids != [i for w in "ab" for i in library.encode(w).ids]:
         raise ValueError("this tokenizer doesn't treat words separately")
@@ -50,7 +66,7 @@ def count_tokens(docs: DataFrame, config: str, common: int = 1 << 17) -> DataFra
     (words.groupBy("word").agg(F.count("*").alias("n")).select("word", "n", pieces("word").alias("pieces"))
      .write.parquet(f"{path}/words"))
     known = spark.read.parquet(f"{path}/words")
-    top = known.orderBy(F.desc("n"), "word").select("word", "pieces").limit(common).toPandas()
+    top = known.where(_steps("n") >= _least_step(known, common)).select("word", "pieces").toPandas()
     table = spark.sparkContext.broadcast(dict(zip(top["word"].str.encode("utf-8"), top["pieces"].tolist())))
 
     @F.pandas_udf("known long, rare map<string,int>")
