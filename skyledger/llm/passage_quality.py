@@ -129,6 +129,6 @@ def score(text: Column, model: AttentionModel) -> Column:
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             texts = batch.fillna("").tolist()
-            yield pd.Series(np.concatenate([model.scores(*passages(texts[part])) for part in slices(texts)] or [np.zeros(0)]))
+            yield pd.Series(np.concatenate([model.scores(*passages(texts[part])) for part in slices(texts, 500_000)] or [np.zeros(0)]))
 
     return scored(text)

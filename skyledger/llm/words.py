@@ -59,7 +59,7 @@ class WordIds:
     last time are forgotten, so the memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 150_000):
         self.encode, self.most = encode, most
         self.codes: dict = {}
         self.start, self.count, self.again = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(1024, bool)
@@ -207,7 +207,9 @@ class ByteLevelIds:
         return ids[ragged((np.cumsum(counts) - counts)[order], counts[order])], counts[order]
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return self.memory.of_lists(marked_words(texts, self.special))
+        found = self.memory.of_lists(marked_words(texts, self.special))
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
+        return found
 
 
 @lru_cache(maxsize=2)
