@@ -210,21 +210,23 @@ def _groups(sets: DataFrame, counted: DataFrame, limit: int, percent: int, path:
     largest = sets.agg(F.max("n")).first()[0] or 1
     ends = size_bands(percent, largest)
     band = lambda size: int(np.searchsorted(ends, size))
-    in_band = {r["band"]: r["count"] for r in sets.groupBy(F.udf(band, "int")("n").alias("band")).count().collect()}
+    of_set = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end < F.col("n")))
+    in_band = {r["band"]: r["count"] for r in sets.groupBy(of_set.alias("band")).count().collect()}
     schemes = []  # scheme j serves pairs whose larger set lies in band j
     for j, end in enumerate(ends):
         smallest = (ends[j - 2] + 1 if j > 1 else 1) if j else 1
         schemes.append(segments(percent, end, max(smallest, end * percent // 100), in_band.get(j, 0) + in_band.get(j - 1, 0)))
 
-    @F.pandas_udf("array<struct<key:long,large:boolean>>")
-    def keys(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("key array<long>, large array<boolean>")
+    def keys(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for sizes, members in batches:
-            rows = []
+            found, large = [], []
             for size, own in zip(sizes, members):
                 own, j = np.asarray(own, np.int64).view(np.uint64), band(size)
-                rows.append([(k, i == j) for i in (j, j + 1) if i < len(schemes)
-                             for k in segment_keys(own, i, *schemes[i]).view(np.int64).tolist()])
-            yield pd.Series(rows)
+                each = [segment_keys(own, i, *schemes[i]).view(np.int64) for i in (j, j + 1) if i < len(schemes)]
+                found.append(np.concatenate(each))
+                large.append(np.arange(len(found[-1])) < len(each[0]))  # the first are those of the set's own band
+            yield pd.DataFrame({"key": found, "large": large})
 
     # Sets that still have too many members of their own can't link either.
     alone = F.coalesce("alone", F.lit(0))
@@ -232,8 +234,9 @@ def _groups(sets: DataFrame, counted: DataFrame, limit: int, percent: int, path:
     lonely = _alone(rest, "node", "members").unionByName(counted).groupBy("node").agg(F.sum("alone").alias("alone"))
     lonely = _sent_if_small(_stored(lonely, f"{path}/alone"))
     rows = _stored(sets.join(lonely, "node", "left").where(alone * 100 <= F.col("n") * (100 - percent))
-                   .select("node", "n", (F.col("n") - alone).alias("shared"), "parity", F.explode(keys("n", "members")).alias("k"))
-                   .select("node", "n", "shared", "parity", "k.*"), f"{path}/keys")
+                   .select("node", "n", (F.col("n") - alone).alias("shared"), "parity", keys("n", "members").alias("k"))
+                   .select("node", "n", "shared", "parity", F.explode(F.arrays_zip("k.key", "k.large")).alias("k"))
+                   .select("node", "n", "shared", "parity", "k.key", "k.large"), f"{path}/keys")
 
     def checked(pairs: DataFrame, to: str) -> DataFrame:
         """The pairs (src, dst) that are links, stored under ``to``.
