@@ -28,17 +28,17 @@ def value_text(value: str | Column = "value") -> Column:
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_objects(text: Column, fields: str) -> Column:
-    """The JSON objects that a text lists, as structs: one for a text that is an object, null if anything is broken.
+def parse_objects(text: Column, kind: str) -> Column:
+    """The JSON objects that a text lists, as type ``kind``: one for a text that is an object, null if anything is broken.
 
     Of a repeated key the last value counts.  The parser stops after the first
     value, so the text is put in brackets: whatever follows an object is then an
     error or another element.  Only a closing bracket after a brace could end the
     list early, and such texts are tried in other brackets first.
     """
-    keyed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v struct<{fields}>", _STRICT)["v"]
+    keyed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v {kind}", _STRICT)["v"]
     whole = F.when(~text.rlike(r"\}\s*\]") | keyed.isNotNull(), text)
-    return F.from_json(F.concat(F.lit("["), whole, F.lit("]")), f"array<struct<{fields}>>", _STRICT)
+    return F.from_json(F.concat(F.lit("["), whole, F.lit("]")), f"array<{kind}>", _STRICT)
 
 
 def with_parsed(messages: DataFrame, text: Column, to: str) -> DataFrame:
@@ -47,14 +47,18 @@ def with_parsed(messages: DataFrame, text: Column, to: str) -> DataFrame:
     Spark copies plain column expressions into every filter and column that
     uses them.  It doesn't look through ``explode``, so the parser runs once.
     """
-    objects = parse_objects(text, ", ".join(f"{f} variant" for f in WIRE_FIELDS))
+    objects = parse_objects(text, f"struct<{', '.join(f'{f} variant' for f in WIRE_FIELDS)}>")
     return (messages.select("*", F.explode(F.array(objects)).alias(to))
             .withColumn(to, F.when(F.size(to) == 1, F.get(to, F.lit(0)))))
 
 
 def wire_field(parsed: Column, name: str) -> Column:
     """A field of its fixed type: null for another JSON type, NaN for a quoted ``"NaN"`` number."""
-    value = parsed[name]
+    return typed_value(parsed[name], name)
+
+
+def typed_value(value: Column, name: str) -> Column:
+    """A JSON value as the type of the wire field ``name``."""
     kind, said = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
     if name in TEXT_FIELDS:
         return F.when(kind == "STRING", said).alias(name)
@@ -126,5 +130,5 @@ def json_kind(text: Column) -> Column:
     """Classify message text: 'object', 'array', 'scalar' or 'invalid' (null in, null out)."""
     any_value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v variant", _STRICT)["v"]
     kind = F.schema_of_variant(any_value)
-    return (F.when(text.isNull(), F.lit(None).cast("string")).when(F.size(parse_objects(text, "Tag variant")) == 1, "object")
+    return (F.when(text.isNull(), F.lit(None).cast("string")).when(F.size(parse_objects(text, "struct<Tag variant>")) == 1, "object")
             .when(kind.isNull(), "invalid").when(kind.startswith("ARRAY"), "array").otherwise("scalar"))

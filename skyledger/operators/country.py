@@ -10,17 +10,19 @@ from skyledger.sources.gazetteer import populated_places, read_places
 _INDEXES: dict[tuple, PlaceIndex] = {}
 
 
-def place_index(spark: SparkSession, data_dir: str, level: int | None = None) -> PlaceIndex:
-    """The nearest-place index of the gazetteer in ``data_dir``.
+def place_index(spark: SparkSession, data_dir: str, level: int | None = None, min_population: int | None = None) -> PlaceIndex:
+    """The nearest-place index of the gazetteer in ``data_dir``, or of its places with at least ``min_population``.
 
     Built once per session and state of the gazetteer's files, then reused by
     every job in the session.
     """
     places = read_places(spark, data_dir)
     files = places.select("_metadata.file_path", "_metadata.file_modification_time").distinct().collect()
-    key = (spark.sparkContext.applicationId, frozenset(map(tuple, files)), level)
+    key = (spark.sparkContext.applicationId, frozenset(map(tuple, files)), level, min_population)
     idx = _INDEXES.get(key)
     if idx is None:
+        if min_population is not None:
+            places = places.where(F.col("population") >= min_population)
         idx = build_place_index(spark, populated_places(places), level=level)
         _INDEXES[key] = idx
     return idx

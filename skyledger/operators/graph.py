@@ -37,6 +37,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     raise RuntimeError("connected components did not converge")
 
 
+def chained_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The same as ``connected_components``, for graphs with long chains.
+
+    Each round hands the smaller label of an edge to the other end and to the
+    vertex that names its component, and then lets every vertex take the label of its label.
+    Known chains double in length that way, so rounds grow with the logarithm of the
+    longest chain; each costs a few joins more.
+    """
+    checkpoint_root(nodes.sparkSession)
+    both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .where("src <> dst").distinct().checkpoint())
+    labels = nodes.select("id").distinct().withColumn("component", F.col("id")).checkpoint()
+    while True:
+        of = lambda end: labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_label"))
+        lower = both.join(of("src"), "src").join(of("dst"), "dst").where("dst_label < src_label")
+        offers = (lower.select(F.explode(F.array("src", "src_label")).alias("id"), "dst_label")
+                  .groupBy("id").agg(F.min("dst_label").alias("offer")).checkpoint())
+        if offers.isEmpty():
+            return labels
+        taken = labels.join(offers, "id", "left").select("id", F.least("component", "offer").alias("component")).checkpoint()
+        further = taken.select(F.col("id").alias("component"), F.col("component").alias("next"))
+        labels = taken.join(further, "component").select("id", F.col("next").alias("component")).checkpoint()
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 500) -> DataFrame:
     """Stationary random-walk rank of every vertex.

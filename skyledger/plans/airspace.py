@@ -18,7 +18,7 @@ def call_sign(tag: str | Column = "tag") -> Column:
     return F.translate(F.trim(tag), ascii_lowercase, ascii_uppercase)
 
 
-def _cells(at: Column, reach: float, width: float) -> Column:
+def cells_within(at: Column, reach: float, width: float) -> Column:
     """Numbers of all cells of an axis that hold something within ``reach`` of ``at``."""
     return F.sequence(F.floor((at - reach) / width), F.floor((at + reach) / width))
 
@@ -41,7 +41,7 @@ def close_pairs(reports: DataFrame, km: float, seconds: float, feet: float) -> D
     own = points.select(row.alias("a"), *(F.floor(F.col(c) / (4 * r)).alias(cell) for cell, (c, r) in axes.items()))
     near = points.select(row.alias("b"), "x", "y", "z", "t")
     for cell, (c, r) in axes.items():
-        near = near.withColumn(cell, F.explode(_cells(F.col(c), r, 4 * r)))
+        near = near.withColumn(cell, F.explode(cells_within(F.col(c), r, 4 * r)))
     chord = F.sqrt(sum((F.col(f"a.{c}") - F.col(f"b.{c}")) ** 2 for c in "xyz"))
     gap = F.abs(F.unix_micros("a.timestamp") - F.unix_micros("b.timestamp"))
     return (own.join(near.select("b", *axes), list(axes)).where(F.col("a.flight") < F.col("b.flight"))

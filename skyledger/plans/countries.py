@@ -8,7 +8,7 @@ never concentrates in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from skyledger.plans.common import approx_distinct_tags, distinct_tags, located_positions
 
@@ -71,6 +71,34 @@ def daily_flights_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(distinct_tags("tag").alias("flights"), F.count(F.lit(1)).alias("reports")))
 
 
+def insert_time(position_id: str = "position_id") -> Column:
+    """When a report was stored: the seconds in the first eight hexadecimal digits of its id; null without them."""
+    digits = F.substring(position_id, 1, 8)
+    return F.when(digits.rlike("^[0-9A-Fa-f]{8}$"), F.timestamp_seconds(F.conv(digits, 16, 10).cast("bigint")))
+
+
+def restate_daily(reports: DataFrame) -> DataFrame:
+    """Running flights and reports per (day, country) as of each day on which reports were stored.
+
+    ``reports`` has day, country, tag, as_of.  A tag counts from the first day on
+    which the store had it, so exact distinct counts become a running sum.  Only
+    (day, country, tag, as_of) groups are shuffled, and no window holds more
+    rows than there are storing days.
+    """
+    stored = reports.groupBy("day", "country", "tag", "as_of").agg(F.count("*").alias("reports"))
+    first = F.row_number().over(Window.partitionBy("day", "country", "tag").orderBy("as_of")) == 1
+    daily = (stored.withColumn("flights", first.cast("bigint")).groupBy("day", "country", "as_of")
+             .agg(F.sum("flights").alias("flights"), F.sum("reports").alias("reports")))
+    so_far = Window.partitionBy("day", "country").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("day", "country", "as_of", *(F.sum(c).over(so_far).alias(c) for c in ("flights", "reports")))
+
+
+def restated_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's flights per country grew as late reports were stored; shows when a daily figure is final."""
+    located = located_positions(spark, data_dir, timed=True).withColumn("as_of", F.to_date(insert_time())).where("as_of IS NOT NULL")
+    return restate_daily(located.select(F.to_date("timestamp").alias("day"), "country", "tag", "as_of"))
+
+
 def hourly_flights_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct flights and reports per (one-hour tumbling window, country)."""
     located = located_positions(spark, data_dir, timed=True)

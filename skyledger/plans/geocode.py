@@ -8,7 +8,7 @@ from skyledger import WATER_LABEL
 from skyledger.functions.geo import unit_vector, valid_coordinates
 from skyledger.operators.country import place_index, with_country
 from skyledger.operators.nearest import PlaceIndex, broadcast_limit, cell_key_sql
-from skyledger.plans.common import positions
+from skyledger.plans.common import positions, valid_positions
 from skyledger.sources.gazetteer import populated_places, read_places
 
 
@@ -19,6 +19,17 @@ def geocode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("position_id", "place_id", "country", "distance_km")
 
 
+def gazetteer_cutoff_effect(spark: SparkSession, data_dir: str, min_population: int = 1000) -> DataFrame:
+    """Reports per pair of countries: by all places, and by those with at least ``min_population`` people.
+
+    Pairs of different countries show what a smaller gazetteer would cost.
+    """
+    points = valid_positions(spark, data_dir).select("lat", "lon")
+    both = with_country(with_country(points, place_index(spark, data_dir), country="country_all"),
+                        place_index(spark, data_dir, min_population=min_population), country="country_cut")
+    return both.groupBy("country_all", "country_cut").agg(F.count("*").alias("reports"))
+
+
 def register_country_function(spark: SparkSession, index: PlaceIndex, name: str = "get_country") -> None:
     """Register ``name(lat double, lon double) -> string`` for SQL users.
 

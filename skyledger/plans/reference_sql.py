@@ -396,3 +396,35 @@ REPLAY_TO_CHART_FEED_SQL = LOCATED_POSITIONS_CTE + """
 SELECT coalesce(n.name, c.country) AS id, c.datum
 FROM (SELECT country, count(*) AS datum FROM counted GROUP BY country) c LEFT JOIN country_names n ON n.country = c.country
 """
+
+RESTATED_DAILY_COUNTS_SQL = LOCATED_POSITIONS_CTE + """
+, stored AS (
+  SELECT CAST("timestamp" AS DATE) AS day, country, tag,
+         CAST(to_timestamp(CAST('0x' || substr(position_id, 1, 8) AS BIGINT)) AT TIME ZONE 'UTC' AS DATE) AS as_of
+  FROM located WHERE "timestamp" IS NOT NULL AND regexp_full_match(substr(position_id, 1, 8), '[0-9A-Fa-f]{8}')
+)
+SELECT d.day, d.country, d.as_of, count(DISTINCT s.tag) + max(CASE WHEN s.tag IS NULL THEN 1 ELSE 0 END) AS flights, count(*) AS reports
+FROM (SELECT DISTINCT day, country, as_of FROM stored) d
+JOIN stored s ON s.day = d.day AND s.country IS NOT DISTINCT FROM d.country AND s.as_of <= d.as_of
+GROUP BY d.day, d.country, d.as_of
+"""
+
+GAZETTEER_CUTOFF_EFFECT_SQL = """
+WITH pop AS (SELECT * FROM places WHERE feature_class = 'P'),
+vpos AS (
+  SELECT position_id, lat, lon FROM positions
+  WHERE NOT isnan(lat) AND NOT isnan(lon) AND abs(lat) <= 90 AND abs(lon) <= 180
+), scored AS (
+  SELECT v.position_id, geonameid, country_code, population,
+         pow(sin(radians(latitude - lat) / 2), 2)
+         + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - lon) / 2), 2) AS h
+  FROM vpos v CROSS JOIN pop
+), every AS (SELECT position_id, country_code FROM scored QUALIFY row_number() OVER (PARTITION BY position_id ORDER BY h, geonameid) = 1),
+cut AS (
+  SELECT position_id, country_code FROM scored WHERE population >= 1000
+  QUALIFY row_number() OVER (PARTITION BY position_id ORDER BY h, geonameid) = 1
+)
+SELECT CASE WHEN e.position_id IS NULL THEN 'International Water' ELSE e.country_code END AS country_all,
+       CASE WHEN c.position_id IS NULL THEN 'International Water' ELSE c.country_code END AS country_cut, count(*) AS reports
+FROM vpos v LEFT JOIN every e USING (position_id) LEFT JOIN cut c USING (position_id) GROUP BY ALL
+"""

@@ -246,6 +246,23 @@ def stream_hourly_country_traffic(spark: SparkSession, data_dir: str, checkpoint
     return read_current(spark, target, schema, ["window_start", "country"])
 
 
+def stream_late_reports(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
+                        target: str | KeyedStore | None = None, delay_minutes: float = 10.0,
+                        topic: Topic = LANDED) -> DataFrame:
+    """Live count, per hour of arrival, of records that reached the broker more than ``delay_minutes`` after their report time.
+
+    Resent records count again, and none is too late to count.  The state has one row per hour.
+    """
+    checkpoint = checkpoint or new_work_dir(spark, "late-reports-ckpt")
+    target = target or new_work_dir(spark, "late-reports")
+    wire = decode_reports(topic.records(spark, data_dir), keep=["timestamp"])
+    delay = F.unix_micros("broker_ts") - F.unix_micros(parse_time(F.col("Timestamp")))
+    counts = (wire.where(delay > round(delay_minutes * 60_000_000)).groupBy(F.date_trunc("hour", "broker_ts").alias("window_start"))
+              .agg(F.count("*").alias("late_records")))
+    topic.run(_writer(counts, "update", checkpoint).foreachBatch(KeyedLogSink(target, keys=["window_start"])))
+    return read_current(spark, target, "window_start timestamp, late_records bigint", ["window_start"])
+
+
 def stream_watermarked_traffic(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
                                target: str | None = None, lateness: str = "2 hours",
                                topic: Topic = LANDED) -> DataFrame:

@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
 
+from skyledger.functions.geo import valid_coordinates
+from skyledger.functions.wire import decode_reports
+from skyledger.operators.country import place_index, with_country
 from skyledger.plans import archive, geocode, history, reference_sql
+from skyledger.plans.common import valid_positions
+from skyledger.sources import read_messages
+from skyledger.streaming.backfill import backfilled_live_counts
+from skyledger.streaming.jobs import Topic
 from skyledger.streaming.replay import replay_to_chart_feed
 from skyledger.streaming.sinks import KeyedStore
 
@@ -114,6 +121,24 @@ def test_replay_twice_equals_the_history(spark, small_dir, tmp_path, connector):
     assert sorted(map(tuple, replay_to_chart_feed(spark, small_dir, store=documents).collect())) == expected
 
 
+def test_counts_start_from_the_history(spark, small_dir, tmp_path, connector):
+    wire = decode_reports(read_messages(spark, small_dir)).where(valid_coordinates("Lat", "Lon")).select(F.col("Tag").alias("tag"), F.col("Lat").alias("lat"), F.col("Lon").alias("lon"))
+    both = valid_positions(spark, small_dir).select("tag", "lat", "lon").unionByName(wire)
+    visits = with_country(both, place_index(spark, small_dir)).select("tag", "country").distinct()
+    expected = {r["country"]: r["count"] for r in visits.groupBy("country").count().collect()}
+    counts = lambda rows: {r["Country"]: r["Count"] for r in rows.collect()}
+
+    # The topic arrives in two parts, the second after a restart.
+    landed = read_messages(spark, small_dir)
+    topic = Topic(path=f"{tmp_path}/topic/*")
+    for part in (0, 1, 1):
+        landed.where(F.col("offset") % 2 == part).write.mode("overwrite" if part else "error").parquet(f"{tmp_path}/topic/n{part}")
+        found = counts(backfilled_live_counts(spark, small_dir, f"{tmp_path}/ckpt", f"{tmp_path}/store", topic))
+    assert found == expected and glob.glob(f"{tmp_path}/ckpt/visits=0") and not glob.glob(f"{tmp_path}/ckpt/visits=1")
+    documents = KeyedStore(fmt="test-connector", options=connector)
+    assert counts(backfilled_live_counts(spark, small_dir, target=documents)) == expected
+
+
 def test_cells_of_all_levels_hold_all_places(spark, small_dir, capsys):
     found = geocode.gazetteer_density_by_cell(spark, small_dir)
     expected = duckdb.sql(f"SELECT * FROM read_parquet('{small_dir}/places.parquet')").query("places", reference_sql.GAZETTEER_DENSITY_BY_CELL_SQL)

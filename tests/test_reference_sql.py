@@ -12,6 +12,8 @@ CASES = [
     (countries.daily_flights_per_country, reference_sql.DAILY_FLIGHTS_PER_COUNTRY_SQL),
     (countries.first_entry_per_country, reference_sql.FIRST_ENTRY_PER_COUNTRY_SQL),
     (geocode.geocode_history, reference_sql.GEOCODE_HISTORY_SQL),
+    (countries.restated_daily_counts, reference_sql.RESTATED_DAILY_COUNTS_SQL),
+    (geocode.gazetteer_cutoff_effect, reference_sql.GAZETTEER_CUTOFF_EFFECT_SQL),
     (geocode.country_function_sql, reference_sql.COUNTRY_FUNCTION_SQL),
     (tracks.border_crossings, reference_sql.BORDER_CROSSINGS_SQL),
     (airspace.close_encounters, reference_sql.CLOSE_ENCOUNTERS_SQL),
