@@ -10,10 +10,12 @@ one node from the start.  Then, in this order:
    segment must hold equal subsets, or subsets that differ by one element, of
    which the one-deletion neighbourhoods meet.  How many segments are indexed in
    which way is decided by the expected cost of each band.
-3. Documents under one key are compared with one of them; most of a group of
-   near copies becomes connected that way.  Only pairs that are still in
-   different groups, and whose sizes allow a link, are then compared as well.
-   Every comparison counts the common n-grams exactly.
+3. Under the smallest few keys of each document, all are compared with one of them;
+   most of a group of near copies becomes connected that way.  From then on only
+   keys that more than one group has matter, and documents under these are
+   compared with one of them too.  Last come the pairs that are still in different
+   groups and whose sizes allow a link.  Every comparison counts the common
+   n-grams exactly.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from skyledger.operators.graph import connected_components
 from skyledger.session import new_work_dir
 
 BROADCAST_ROWS = 2_000_000  # ids that may go to every task
+FIRST_KEYS = 8  # keys of each document and scheme that are tried before all others; only speed depends on it
 
 
 def ngram_sets(texts: list[str], n: int) -> Iterator[list[np.ndarray]]:
@@ -113,6 +116,18 @@ def parity(members: np.ndarray, bits: int = 256) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
+def wide_parity(members: np.ndarray) -> list[int]:
+    """A parity with at least two bits for each member, so that it tells large sets apart as well as small ones."""
+    return parity(members, max(256, 1 << (2 * len(members) - 1).bit_length() if len(members) else 0))
+
+
+def _unequal_bits(a: Column, b: Column) -> Column:
+    """The number of unequal bits of two wide parities; the longer one is folded to the length of the other."""
+    part = lambda of, to, i: F.aggregate(F.sequence(i, F.size(of) - 1, F.size(to)), F.lit(0).cast("long"), lambda x, j: x.bitwiseXOR(F.get(of, j)))
+    folded = lambda of, to: F.when(F.size(of) <= F.size(to), of).otherwise(F.transform(F.sequence(F.lit(0), F.size(to) - 1), lambda i: part(of, to, i)))
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes, shared members and parities of two sets (n, shared, parity; the second with _2) allow a link."""
     n, n_2 = F.col("n"), F.col("n_2")
@@ -186,7 +201,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             for sets in ngram_sets(texts.fillna("").tolist(), n):
-                yield pd.DataFrame([(len(x), _name(x), parity(x), parity(x, 2048), x.view(np.int64)) for x in sets],
+                yield pd.DataFrame([(len(x), _name(x), parity(x), wide_parity(x), x.view(np.int64)) for x in sets],
                                    columns=["n", "node", "parity", "wide", "members"])
 
     (docs.join(chosen.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
@@ -217,26 +232,30 @@ def _groups(sets: DataFrame, counted: DataFrame, limit: int, percent: int, path:
         smallest = (ends[j - 2] + 1 if j > 1 else 1) if j else 1
         schemes.append(segments(percent, end, max(smallest, end * percent // 100), in_band.get(j, 0) + in_band.get(j - 1, 0)))
 
-    @F.pandas_udf("key array<long>, large array<boolean>")
+    @F.pandas_udf("key array<long>, own int")
     def keys(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for sizes, members in batches:
-            found, large = [], []
+            found, own_band = [], []
             for size, own in zip(sizes, members):
                 own, j = np.asarray(own, np.int64).view(np.uint64), band(size)
                 each = [segment_keys(own, i, *schemes[i]).view(np.int64) for i in (j, j + 1) if i < len(schemes)]
                 found.append(np.concatenate(each))
-                large.append(np.arange(len(found[-1])) < len(each[0]))  # the first are those of the set's own band
-            yield pd.DataFrame({"key": found, "large": large})
+                own_band.append(len(each[0]))
+            yield pd.DataFrame({"key": found, "own": own_band})
 
     # Sets that still have too many members of their own can't link either.
     alone = F.coalesce("alone", F.lit(0))
     rest = sets.select("node", F.filter("members", lambda x: (x < 0) | (x >= limit)).alias("members"))
     lonely = _alone(rest, "node", "members").unionByName(counted).groupBy("node").agg(F.sum("alone").alias("alone"))
     lonely = _sent_if_small(_stored(lonely, f"{path}/alone"))
-    rows = _stored(sets.join(lonely, "node", "left").where(alone * 100 <= F.col("n") * (100 - percent))
-                   .select("node", "n", (F.col("n") - alone).alias("shared"), "parity", keys("n", "members").alias("k"))
-                   .select("node", "n", "shared", "parity", F.explode(F.arrays_zip("k.key", "k.large")).alias("k"))
-                   .select("node", "n", "shared", "parity", "k.key", "k.large"), f"{path}/keys")
+    keyed = _stored(sets.join(lonely, "node", "left").where(alone * 100 <= F.col("n") * (100 - percent))
+                    .select("node", "n", (F.col("n") - alone).alias("shared"), "parity", keys("n", "members").alias("k"))
+                    .select("node", "n", "shared", "parity", "k.*"), f"{path}/keys")
+
+    def by_key(rows: DataFrame, *columns: str) -> DataFrame:
+        """A row for each key; the first ``own`` keys of a set are those of its own band."""
+        return (rows.select(*columns, "own", F.posexplode("key").alias("place", "key"))
+                .withColumn("large", F.col("place") < F.col("own")))
 
     def checked(pairs: DataFrame, to: str) -> DataFrame:
         """The pairs (src, dst) that are links, stored under ``to``.
@@ -244,27 +263,46 @@ def _groups(sets: DataFrame, counted: DataFrame, limit: int, percent: int, path:
         Wide parities leave hardly any other pair, and only sets of these pairs travel.
         """
         side = lambda name, *of: sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in of))
-        flips = F.zip_with("src_wide", "dst_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-        unequal = F.aggregate(flips, F.lit(0), lambda a, b: a + b)
-        near = _stored(pairs.distinct().join(side("src", "n", "wide"), "src").join(side("dst", "n", "wide"), "dst")
-                       .where(unequal * (100 + percent) <= (F.col("src_n") + F.col("dst_n")) * (100 - percent))
+
+        def both(pairs: DataFrame, column: str, name: str) -> DataFrame:
+            """Stored pairs with size and ``column`` of both sets; only sets of these pairs are shuffled."""
+            ends = {e: _sent_if_small(_stored(pairs.select(e).distinct(), f"{path}/{name}-{e}")) for e in ("src", "dst")}
+            of = {e: side(e, "n", column).join(ids, e, "left_semi") for e, ids in ends.items()}
+            return _sent_if_small(pairs).join(of["src"], "src").join(of["dst"], "dst")
+
+        unequal = _unequal_bits(F.col("src_wide"), F.col("dst_wide"))
+        pairs = _stored(pairs.distinct(), f"{path}/{to}-pairs")
+        near = _stored(both(pairs, "wide", f"{to}-pairs").where(unequal * (100 + percent) <= (F.col("src_n") + F.col("dst_n")) * (100 - percent))
                        .select("src", "dst"), f"{path}/{to}-near")
-        ends = {name: _sent_if_small(_stored(near.select(name).distinct(), f"{path}/{to}-{name}")) for name in ("src", "dst")}
-        members = {name: side(name, "members").join(ids, name, "left_semi") for name, ids in ends.items()}
         common = F.size(F.array_intersect("src_members", "dst_members"))
-        union = F.size("src_members") + F.size("dst_members") - common
-        return _stored(near.join(members["src"], "src").join(members["dst"], "dst").where(100 * common >= percent * union)
+        return _stored(both(near, "members", f"{to}-near").where(100 * common >= percent * (F.col("src_n") + F.col("dst_n") - common))
                        .select("src", "dst"), f"{path}/{to}")
 
-    # Under each key, compare all with one set of the band that the key is for.
-    kept = F.struct(-F.col("shared"), "node", "n", "shared", "parity")
-    centres = (rows.groupBy("key").agg(F.min(F.when(F.col("large"), kept)).alias("c"), F.count("*").alias("times"))
-               .where("times > 1 AND c IS NOT NULL")
-               .select("key", *(F.col(f"c.{name}").alias(f"{name}_2") for name in ("node", "n", "shared", "parity"))))
-    met = _stored(rows.join(centres, "key"), f"{path}/met")
     ordered = (F.least("node", "node_2").alias("src"), F.greatest("node", "node_2").alias("dst"))
-    first = checked(met.where((F.col("node") != F.col("node_2")) & _may_link(percent)).select(*ordered), "first")
-    groups = connected_components(sets.select(F.col("node").alias("id")), first).withColumnRenamed("id", "node")
+
+    def with_centres(rows: DataFrame, to: str) -> tuple[DataFrame, DataFrame]:
+        """Rows with one set of the band that their key is for, and the links between groups that comparing them finds."""
+        kept = F.struct(-F.col("shared"), *values)
+        centres = (rows.groupBy("key").agg(F.min(F.when(F.col("large"), kept)).alias("c"), F.count("*").alias("times"))
+                   .where("times > 1 AND c IS NOT NULL")
+                   .select("key", *(F.col(f"c.{name}").alias(f"{name}_2") for name in values)))
+        met = _stored(rows.join(centres, "key"), f"{path}/{to}-met")
+        return met, checked(met.where((F.col("component") != F.col("component_2")) & _may_link(percent)).select(*ordered), to)
+
+    nodes, values = sets.select(F.col("node").alias("id")), ("node", "n", "shared", "parity", "component")
+    few = F.least(F.col("place"), F.when(~F.col("large"), F.col("place") - F.col("own"))) < FIRST_KEYS
+    _, early = with_centres(by_key(keyed.withColumn("component", F.col("node")), *values).where(few).drop("own", "place"), "early")
+    groups = _sent_if_small(connected_components(nodes, early).withColumnRenamed("id", "node"))
+
+    # Keys that a single group has can't add to it.
+    keyed = keyed.join(groups, "node")
+    shared_keys = (by_key(keyed, "component").groupBy("key")
+                   .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.bool_or("large").alias("large"))
+                   .where("least < most AND large").select("key"))
+    shared_keys = _sent_if_small(_stored(shared_keys, f"{path}/shared-keys"))
+    rows = _stored(by_key(keyed, *values).drop("own", "place").join(shared_keys, "key", "left_semi"), f"{path}/rows")
+    met, first = with_centres(rows, "first")
+    groups = connected_components(nodes, early.union(first)).withColumnRenamed("id", "node")
 
     # Then compare what shares a key but isn't connected yet.  Most of a key is one
     # group by now: only sets outside that group look for partners.
