@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+BRANCH_DEPTH = 2  # splits above a branch: each tree has four
+
 
 class Forest:
     """Trees of random projections, fitted on a sample.
@@ -83,35 +86,87 @@ class Forest:
         return found
 
 
-def _best(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k best of ``vectors`` for each query, ties to the smaller id."""
-    vectors = vectors.sort_values("vec_id")
-    ids, x = vectors["vec_id"].to_numpy(), np.stack(vectors["vector"])
-    rows = []
-    for begin in range(0, len(queries), 256):
-        part = queries.iloc[begin:begin + 256]
-        q, own = np.stack(part["vector"]), part["query_id"].to_numpy()
-        rough = q @ x.T
-        rough[own[:, None] == ids[None]] = -np.inf
-        least = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-        for query, name, row, low in zip(q, own, rough, least):
-            near = np.flatnonzero((row >= low - 1e-9 * (1 + abs(low))) & np.isfinite(row))
-            score = (x[near] * query).sum(axis=1)  # the same sum for equal vectors, so that ties stay ties
-            order = np.argsort(-score, kind="stable")[:k]
-            rows.append(pd.DataFrame({"query_id": name, "vec_id": ids[near[order]], "score": score[order]}))
-    return pd.concat(rows)
+class Search:
+    """The ``k`` best vectors for some queries, kept while the vectors come in portions.
+
+    ``queries`` has id, vector and opened, the leaves that each query opens.
+    """
+
+    def __init__(self, queries: pd.DataFrame, k: int):
+        self.ids, self.vectors = queries["id"].to_numpy(), np.stack(queries["vector"])
+        opened = queries["opened"].to_list()
+        leaf, place = np.concatenate(opened), np.repeat(np.arange(len(opened)), [len(x) for x in opened])
+        self.asking = {i: place[leaf == i] for i in np.unique(leaf).tolist()}
+        self.k, self.near = k, [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+
+    def see(self, found: pd.DataFrame, rows: int = 256) -> None:
+        """Score vectors (id, vector, leaf) for the queries that open their leaves; ties go to the smaller id."""
+        found = found.sort_values("leaf")
+        ids, x = found["id"].to_numpy(), np.stack(found["vector"])
+        leaves, edges = np.unique(found["leaf"].to_numpy(), return_index=True)
+        spans = [(self.asking[leaf], slice(*edge)) for leaf, edge in zip(leaves.tolist(), zip(edges, [*edges[1:], len(x)])) if leaf in self.asking]
+        for begin in range(0, len(self.ids), rows):
+            own = self.ids[begin:begin + rows]
+            rough = np.full((len(own), len(x)), -np.inf)
+            for asking, span in spans:
+                who = asking[slice(*np.searchsorted(asking, (begin, begin + rows)))]
+                rough[who - begin, span] = self.vectors[who] @ x[span].T
+            rough[own[:, None] == ids[None]] = -np.inf
+            for i, row in enumerate(rough, begin):
+                self._add(i, row, ids, x)
+
+    def _add(self, i: int, rough: np.ndarray, ids: np.ndarray, x: np.ndarray) -> None:
+        known, scores = self.near[i]
+        reaches = lambda values, low: values >= low - 1e-9 * (1 + abs(low))
+        near = np.flatnonzero(reaches(rough, scores[-1]) if len(known) == self.k else np.isfinite(rough))
+        if len(near) > self.k:
+            near = near[reaches(rough[near], np.partition(rough[near], -self.k)[-self.k])]
+        if len(near):
+            score = (x[near] * self.vectors[i]).sum(axis=1)  # the same sum for equal vectors, so that ties stay ties
+            known, scores = np.concatenate((known, ids[near])), np.concatenate((scores, score))
+            order = np.lexsort((known, -scores))[:self.k]
+            self.near[i] = known[order], scores[order]
+
+    def result(self) -> pd.DataFrame:
+        return pd.DataFrame({"query_id": np.repeat(self.ids, [len(ids) for ids, _ in self.near]),
+                             "vec_id": np.concatenate([ids for ids, _ in self.near]),
+                             "score": np.concatenate([scores for _, scores in self.near])})
+
+
+def search_groups(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` best vectors of each group for each query in it.
+
+    Rows come sorted by group (branch, part), queries first.  Only the queries of one
+    group are held; its vectors pass by, however many there are.
+    """
+    group, queries, search = None, [], None
+    for batch in batches:
+        for key, rows in batch.groupby(["branch", "part"], sort=False):
+            if key != group:
+                if search:
+                    yield search.result()
+                group, queries, search = key, [], None
+            is_vector = rows["is_vector"].to_numpy(bool)
+            if not is_vector.all():
+                queries.append(rows[~is_vector])
+            if is_vector.any() and queries:
+                search = search or Search(pd.concat(queries), k)
+                search.see(rows[is_vector])
+    if search:
+        yield search.result()
 
 
 def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, recall: float = 0.95, sample: int = 16384,
-            block: int = 20000) -> DataFrame:
+            block: int = 4096) -> DataFrame:
     """The ``k`` nearest other vectors, by inner product, of each vector for which ``is_query`` holds.
 
     ``vectors`` has columns vec_id and embedding.  Rows whose vector is null, all
     zero, or holds null or non-finite numbers take no part.  Vectors of different
     lengths have no product: each length is searched by itself.  The forest is fitted on
     at most ``sample`` vectors; every vector is indexed.  Trees are the deeper the
-    more vectors there are.  Leaves, and the queries that open them, are cut into
-    blocks of about ``block`` rows, so one crowded leaf is spread over many tasks.
+    more vectors there are.  A task takes one of the few branches of a tree and about
+    ``block`` queries, and keeps ``k`` vectors for each: what tasks hand on grows with
+    the number of queries, not with that of leaves.
     Returns query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id.
     A query with ``k`` or fewer candidates gets them all.
     """
@@ -129,42 +184,40 @@ def _nearest(rows: DataFrame, n: int, k: int, recall: float, sample: int, block:
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(sample).toPandas()
     depth = min(max(0, int(np.log2(n / (16 * k)))), int(np.log2(sample / 16)))
     forest = Forest(np.stack(chosen["vector"]), k, recall, depth=depth)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (_candidates(rows, forest, k, block).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _candidates(rows: DataFrame, forest: Forest, k: int, block: int) -> DataFrame:
+    """The ``k`` best vectors (query_id, vec_id, score) for each query in each branch that it opens."""
     # Of equal vectors only the k + 1 with the smallest ids can be among the k nearest.
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    indexed = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    indexed = rows.select("vec_id", "vector", copy.alias("copy")).where(F.col("copy") <= k + 1).select("vec_id", "vector").distinct()
+    below = max(0, forest.depth - BRANCH_DEPTH)
 
     @F.pandas_udf("array<int>")
     def leaves(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for x in batches:
             yield pd.Series(list(forest.leaves(np.stack(x))) if len(x) else [], dtype=object)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<array<int>>")
     def opened(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for x in batches:
-            yield pd.Series([forest.search(q, sizes, k + 1) for q in x], dtype=object)
+            found = [sorted(forest.search(q, sizes, k + 1)) for q in x]
+            yield pd.Series([[list(of) for _, of in groupby(q, lambda leaf: leaf >> below)] for q in found], dtype=object)
 
     placed = indexed.select("vec_id", "vector", F.explode(leaves("vector")).alias("leaf"))
     held = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}  # one row per leaf
     sizes = np.array([held.get(i, 0) for i in range(forest.splits.size)])
-    asked = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "vector", F.explode(opened("vector")).alias("leaf"))
-
-    def blocks(counts: dict[int, int]) -> F.Column:  # blocks of each leaf that needs several
-        many = {leaf: -(-count // block) for leaf, count in counts.items() if count > block}
-        return F.coalesce(F.create_map(*(F.lit(x) for pair in (many or {0: 1}).items() for x in pair))[F.col("leaf")], F.lit(1))
-
-    of_vectors, of_queries = blocks(held), blocks({r["leaf"]: r["count"] for r in asked.groupBy("leaf").count().collect()})
-    spread = lambda n: F.explode(F.sequence(F.lit(0), (n - 1).cast("int")))
-    left = (asked.withColumn("q", F.pmod(F.xxhash64("query_id"), of_queries).cast("int")).withColumn("v", spread(of_vectors)))
-    right = (placed.withColumn("v", F.pmod(F.xxhash64("vec_id"), of_vectors).cast("int")).withColumn("q", spread(of_queries)))
-
-    def compare(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or found.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return _best(queries, found, k)
-
-    pairs = (left.groupBy("leaf", "v", "q").cogroup(right.groupBy("leaf", "v", "q"))
-             .applyInPandas(compare, "query_id long, vec_id long, score double"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    queries = rows.where("is_query")
+    parts = -(-queries.count() // block) or 1
+    asked = queries.select(F.col("vec_id").alias("id"), "vector", F.explode(opened("vector")).alias("opened")).select(
+        F.shiftright(F.col("opened")[0], below).alias("branch"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"),
+        F.lit(False).alias("is_vector"), "id", "vector", F.lit(-1).alias("leaf"), "opened")
+    seen = placed.select(
+        F.shiftright("leaf", below).alias("branch"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+        F.lit(True).alias("is_vector"), F.col("vec_id").alias("id"), "vector", "leaf", F.lit(None).cast("array<int>").alias("opened"))
+    return (asked.unionByName(seen).repartition("branch", "part").sortWithinPartitions("branch", "part", "is_vector")
+            .mapInPandas(lambda batches: search_groups(batches, k), "query_id long, vec_id long, score double"))

@@ -176,6 +176,19 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert hits >= 0.9 * 150 and set(found["query_id"]) == set(range(0, 600, 20))
 
 
+def test_candidates_grow_with_queries_alone(spark):
+    """More vectors have deeper trees and more leaves, but a query gets 5 candidates from each of 4 branches of 4 trees at most."""
+    def per_query(n):
+        x = np.random.default_rng(n).normal(size=(n, 64))
+        table = spark.createDataFrame([(i, v.tolist(), i % 100 == 0) for i, v in enumerate(x)], "vec_id long, vector array<double>, is_query boolean")
+        forest = nearest_vectors.Forest(x, 5, 0.95, depth=int(np.log2(n / 80)))
+        found = nearest_vectors._candidates(table, forest, 5, 16).toPandas()
+        assert set(found["query_id"]) == set(range(0, n, 100))
+        return len(found) * 100 / n
+
+    assert per_query(2000) <= 80 and per_query(8000) <= 80
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     tree = sharding.even_tree(24)
     rows = spark.range(5000).select("id", sharding.place(F.col("id"), tree).alias("a"),
