@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.llm import packing, passage_quality, quality_rules, similar_documents
 from skyledger.llm.queries import END, tokenizer
-from skyledger.session import new_work_dir, share_package
+from skyledger.session import bound_batches, new_work_dir, share_package
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the passage model finds more likely good than bad."""
+    bound_batches(spark)
     model = passage_quality.learn(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(passage_quality.score(F.col("text"), model) >= 0.5)
 
@@ -25,6 +26,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     The rules come from labelled documents of the whole corpus: after the stage
     before, hardly any bad examples are left to learn from.
     """
+    bound_batches(spark)
     labels = quality_rules.some_labels(spark.read.parquet(f"{folder}/labels.parquet"))
     labelled = (spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
                 .join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi"))
@@ -42,6 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into sequences of at most 1024 tokens."""
+    bound_batches(spark)
     return packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), END, 1024)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from skyledger.llm.words import mix, slices, word_hashes
 from skyledger.operators.graph import connected_components
-from skyledger.session import new_work_dir
+from skyledger.session import bound_batches, new_work_dir
 
 BROADCAST_ROWS = 2_000_000  # ids that may go to every task
 FIRST_KEYS = 8  # keys of each document and scheme that are tried before all others; only speed depends on it
@@ -41,7 +41,7 @@ def ngram_sets(texts: list[str], n: int) -> Iterator[list[np.ndarray]]:
     A text of fewer words has its whole row of words as the only member, one
     without words has none.
     """
-    for part in slices(texts):
+    for part in slices(texts, 500_000):
         words, counts = word_hashes([t.encode().lower() for t in texts[part]])
         grams = np.zeros(max(0, len(words) - n + 1), np.uint64)
         for k in range(n):
@@ -173,6 +173,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     Sets and their members are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     path = new_work_dir(spark, "similar-documents")
     share = min(0.5, 1.5 * (100 - percent) / 100)  # of all n-grams; more than may be missing from a similar set
     limit = int(share * (2 ** 64 - 2 ** 11))

@@ -160,6 +160,16 @@ def test_similar_documents_against_all_pairs(spark, n, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == brute_components(texts, n, percent)
 
 
+def test_workers_get_long_texts_in_small_portions(spark):
+    @F.pandas_udf("long")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series(texts.str.len().sum(), texts.index)
+
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    similar_documents.similar_documents(docs.limit(2))
+    assert docs.select(together("text").alias("n")).agg(F.max("n")).first()[0] < 5_000_000
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(600, 8))
