@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from skyledger.llm.words import mix, slices, word_hashes
+from skyledger.llm.words import free_memory, mix, slices, word_hashes
 from skyledger.operators.graph import connected_components
 from skyledger.session import bound_batches, new_work_dir
 
@@ -57,6 +57,7 @@ def ngram_sets(texts: list[str], n: int) -> Iterator[list[np.ndarray]]:
                 sets.append(whole)
             begin += count
         yield sets
+    free_memory()
 
 
 def _name(members: np.ndarray) -> int:

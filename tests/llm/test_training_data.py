@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -48,6 +50,22 @@ def test_word_memory_gives_the_library_ids():
         assert found == expected_ids(BYTES, texts[part:part + 400])
 
 
+def test_workers_give_memory_back():
+    """One object that stays must not keep the room of all that came before it."""
+    code = """
+from skyledger.llm import words
+size = lambda: int(next(x for x in open("/proc/self/status") if x.startswith("RssAnon")).split()[1]) // 1024
+held = [b"x" * n for n in [2000] * 50_000]
+last = held[-1]
+del held
+full = size()
+words.free_memory()
+print(full - size())
+"""
+    given = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout
+    assert int(given) > 50
+
+
 def test_new_words_get_the_library_ids():
     """Words put together from tokens, where merges compete, and letters of many alphabets."""
     draw, coder = random.Random(7), words.ByteLevelIds(BYTES)
