@@ -57,11 +57,18 @@ class _TotalsSink:
     def __init__(self, target: str):
         self.target = target.rstrip("/")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def totals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The totals after a batch, a row per country, in one partition.
+
+        They are summed in many tasks before one gets the rows: a task that sums
+        several partitions keeps the memory of each until its end.
+        """
         changes = batch.select(F.nullif("country", F.lit(_NO_CODE)).alias("country"), F.col("change").alias("flights"))
         before = read_latest_batch(batch.sparkSession, self.target, _COUNTS, before=batch_id)
-        (before.unionByName(changes).groupBy("country").agg(F.sum("flights").alias("flights")).where("flights > 0")
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.target}/batch_id={batch_id}"))  # one row per country
+        return before.unionByName(changes).groupBy("country").agg(F.sum("flights").alias("flights")).where("flights > 0").repartition(1)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.totals(batch, batch_id).write.mode("overwrite").parquet(f"{self.target}/batch_id={batch_id}")
 
 
 def stream_current_airspace(spark: SparkSession, data_dir: str, checkpoint: str | None = None,

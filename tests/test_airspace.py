@@ -59,6 +59,15 @@ def test_a_retried_batch_counts_once(spark, tmp_path):
     assert {tuple(r) for r in airspace.read_latest_batch(spark, str(tmp_path), airspace._COUNTS).collect()} == {("AA", 1), ("CC", 1)}
 
 
+def test_totals_are_summed_before_one_task_writes_them(spark, tmp_path):
+    """Each sum of a partition keeps its memory until the task ends, so no task may have several."""
+    changes = spark.createDataFrame([("AA", 2), ("BB", 1), ("AA", -1)], "country string, change long")
+    totals = airspace._TotalsSink(str(tmp_path)).totals(changes, 0)
+    assert sorted(map(tuple, totals.collect())) == [("AA", 1), ("BB", 1)]
+    assert totals.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
 def test_current_airspace_of_the_landed_topic(spark, small_dir):
     from skyledger.functions.geo import valid_coordinates
     from skyledger.functions.wire import decode_reports, parse_time
