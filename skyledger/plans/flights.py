@@ -7,7 +7,7 @@ one to the other in a short time.  A flight is all that such links connect.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
@@ -20,28 +20,58 @@ from skyledger.operators.sequence import running_sum, with_previous
 from skyledger.plans.airspace import call_sign, cells_within
 from skyledger.plans.common import distinct_tags, located_positions
 from skyledger.plans.tracks import ORDER, hour
-from skyledger.session import new_work_dir, share_package
+from skyledger.session import bound_batches, new_work_dir, share_package
 
 
-def label_linked(rows: pd.DataFrame, micros: int, km: float, km_per_hour: float) -> pd.DataFrame:
-    """Label reports (position_id, home, us, x, y, z) with the smallest position_id that links inside ``rows`` reach.
+def first_linked(us: np.ndarray, at: np.ndarray, micros: int, km: float, km_per_hour: float) -> np.ndarray:
+    """For each report, by its time and unit vector, the smallest index that links reach.
 
-    Goes through the reports by time and looks back only as far as a link can be.
+    Goes through the reports by time.  Each is compared with the groups of the
+    reports before it, and with a group only until one link is found.  The oldest come
+    first, since a link to them may be the longest.  So dense traffic, which is soon
+    one group, costs little more for each report than sparse traffic.
     """
-    rows = rows.sort_values("us", ignore_index=True)
-    us, at = rows["us"].to_numpy(), rows[["x", "y", "z"]].to_numpy()
-    group, begin = np.arange(len(rows)), np.searchsorted(us, us - micros)
-    for i in range(1, len(rows)):
-        past = slice(begin[i], i)
-        chord = np.sqrt(((at[past] - at[i]) ** 2).sum(1))
-        far = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, chord / 2))
-        met = np.unique(group[past][far <= km + km_per_hour * (us[i] - us[past]) / 3.6e9])
-        if len(met):
-            group[i] = met[0]
+    order = np.argsort(us, kind="stable")
+    us, at = us[order], at[order]
+    begin, least = np.searchsorted(us, us - micros).tolist(), order.tolist()
+    into, groups = list(range(len(us))), []  # groups: reports that a link can still reach, by time
+    for i in range(len(us)):
+        met, apart = [], []
+        for group in groups:
+            del group[:bisect_left(group, begin[i])]
+            done, size = 0, 16
+            while done < len(group):
+                past = group[done:done + size]
+                chord = np.sqrt(((at[past] - at[i]) ** 2).sum(1))
+                far = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, chord / 2))
+                if (far <= km + km_per_hour * (us[i] - us[past]) / 3.6e9).any():
+                    met.append(group)
+                    break
+                done, size = done + size, 4 * size
+            else:
+                if group:
+                    apart.append(group)
+        whole = max(met, key=len, default=[])
+        for group in met:
+            root = _root(into, group[0])
+            into[root] = i
+            least[i] = min(least[i], least[root])
+            if group is not whole:
+                whole += group
         if len(met) > 1:
-            group[:i][np.isin(group[:i], met)] = met[0]
-    label = rows["position_id"].groupby(group).transform("min")
-    return pd.DataFrame({"position_id": rows["position_id"], "home": rows["home"], "label": label})
+            whole.sort()
+        whole.append(i)
+        groups = [*apart, whole]
+    found = np.empty(len(us), np.int64)
+    found[order] = [least[_root(into, i)] for i in range(len(us))]
+    return found
+
+
+def _root(into: list[int], i: int) -> int:
+    """Where ``into`` leads from ``i``; the way there gets shorter each time."""
+    while into[i] != i:
+        into[i] = i = into[into[i]]
+    return i
 
 
 def _untangled(reports: DataFrame, minutes: float, km: float, km_per_hour: float) -> DataFrame:
@@ -59,13 +89,20 @@ def _untangled(reports: DataFrame, minutes: float, km: float, km_per_hour: float
         near = near.withColumn(cell, F.explode(cells_within(F.col(at), r, 4 * r)))
         home = home & (F.col(cell) == F.floor(F.col(at) / (4 * r)))
 
-    def label(rows: pd.DataFrame) -> pd.DataFrame:
-        return label_linked(rows, micros, km, km_per_hour)
+    @F.pandas_udf("array<int>")
+    def first(us: pd.Series, x: pd.Series, y: pd.Series, z: pd.Series) -> pd.Series:
+        return pd.Series([first_linked(t, np.column_stack(at), micros, km, km_per_hour) if len(t) > 1 else np.zeros(1, int)
+                          for t, *at in zip(us, x, y, z)])
 
     spark = reports.sparkSession
+    bound_batches(spark)
     path = new_work_dir(spark, "flights-by-cell")
-    (near.withColumn("home", home).groupBy("call_sign", "cx", "cy", "cz", "ct")
-     .applyInPandas(label, "position_id string, home boolean, label string").write.parquet(path))
+    cells = near.withColumn("home", home).groupBy("call_sign", "cx", "cy", "cz", "ct").agg(
+        F.sort_array(F.collect_list(F.struct("position_id", "us", "x", "y", "z", "home"))).alias("own"))
+    # Many cells go to Python at once: most hold only a few reports.
+    (cells.select("own", first("own.us", "own.x", "own.y", "own.z").alias("first"))
+     .select(F.explode(F.arrays_zip("own", "first")).alias("r"), "own.position_id")
+     .select("r.own.position_id", "r.own.home", F.col("position_id")[F.col("r.first")].alias("label")).write.parquet(path))
     labelled = spark.read.parquet(path)
     own = F.max(F.when(F.col("home"), F.col("label")))
     same = labelled.groupBy("position_id").agg(own.alias("src"), F.collect_set("label").alias("all")).select("src", F.explode("all").alias("dst"))

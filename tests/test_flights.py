@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from skyledger.operators.graph import chained_components
@@ -53,6 +54,22 @@ def test_flights_equal_all_pairs(spark):
     assert flights.with_flight(reports.limit(0)).count() == 0
 
 
+def test_dense_traffic_needs_few_comparisons(monkeypatch):
+    """Made-up reports of many aircraft under one call sign: ten times as many in the same time need about ten times the comparisons."""
+    def compared(n):
+        draw, seen = np.random.default_rng(5), []
+        at = np.column_stack((np.ones(n), draw.uniform(0, 0.02, (n, 2))))
+        at /= np.linalg.norm(at, axis=1, keepdims=True)
+        us = draw.integers(0, 1_200_000_000, n)
+        monkeypatch.setattr(flights.np, "arcsin", lambda x, f=np.arcsin: seen.append(len(x)) or f(x))
+        found = flights.first_linked(us, at, 300_000_000, 1.0, 1500.0)
+        monkeypatch.undo()
+        assert found[0] == 0 and (found <= np.arange(n)).all() and (found[found] == found).all()
+        return sum(seen)
+
+    assert compared(5000) < 20 * compared(500)
+
+
 def test_flights_per_country(spark, small_dir):
     from skyledger.plans.airspace import call_sign
     from skyledger.plans.common import located_positions
