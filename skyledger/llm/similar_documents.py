@@ -14,7 +14,7 @@ one node from the start.  Then, in this order:
    most of a group of near copies becomes connected that way.  From then on only
    keys that more than one group has matter, and documents under these are
    compared with one of them too.  Last come the pairs that are still in different
-   groups and whose sizes allow a link.  Every comparison counts the common
+   groups and whose sizes, and what they share with the centre of a large group, allow a link.  Every comparison counts the common
    n-grams exactly.
 """
 
@@ -32,6 +32,7 @@ from skyledger.operators.graph import connected_components
 from skyledger.session import bound_batches, new_work_dir
 
 BROADCAST_ROWS = 2_000_000  # ids that may go to every task
+CROWD = 8  # sets under one key that are compared without a look at their centre; only speed depends on it
 FIRST_KEYS = 8  # keys of each document and scheme that are tried before all others; only speed depends on it
 
 
@@ -73,38 +74,49 @@ def size_bands(percent: int, largest: int) -> list[int]:
     return ends
 
 
-def segments(percent: int, largest: int, smallest: int, docs: int) -> tuple[int, int]:
-    """How to index a band: the number of segments, and how many of them with one-deletion neighbourhoods.
+def segments(percent: int, largest: int, smallest: int, docs: int) -> tuple[int, int, int]:
+    """How to index a band: the number of segments, how many of them with one-deletion neighbourhoods, and the spare.
 
     Sets differ in at most ``most`` elements.  A segment indexed by its subset
     accounts for one difference, one with neighbourhoods for two; together they
-    must account for more than ``most``.  The cost is the number of keys plus
-    the pairs that meet by chance because both subsets are (almost) empty.
+    account for ``most`` + 1 and the spare.  So similar sets agree in segments that
+    account for more than the spare, and each set can do without the keys of that many
+    (almost) empty segments, under which sets meet by chance.  The cost is the number
+    of keys plus the pairs that still meet so.
     """
     most = 2 * largest * (100 - percent) // (100 + percent)
-
-    def cost(wide: int) -> float:
-        n = most + 1 - wide
+    choices = []
+    for spare in (0, 2, 4, 8, 16):
+        wide = np.arange((most + 1 + spare) // 2 + 1)
+        n = most + 1 + spare - wide
         held = smallest / n
-        chance = math.exp(-2 * held)
-        return docs * (n + wide * held) + docs * docs / 2 * ((n - wide) * chance + wide * chance * (1 + 2 * held))
+        empty = np.exp(-held) * (n + wide * held)  # segments of a set, on average; their number is about Poisson distributed
+        kept = empty - spare // 2 + sum((spare // 2 - i) * np.exp(-empty) * empty ** i / math.factorial(i) for i in range(spare // 2))
+        cost = docs * (n + wide * held) + docs * docs / 2 * np.maximum(kept, 0) ** 2 / n
+        best = int(np.argmin(cost))
+        choices.append((float(cost[best]), int(n[best]), best, spare))
+    return min(choices)[1:]
 
-    wide = min(range((most + 1) // 2 + 1), key=cost)
-    return most + 1 - wide, wide
 
+def segment_keys(members: np.ndarray, scheme: int, n: int, wide: int, spare: int = 0) -> np.ndarray:
+    """Keys of a set under one scheme: its subset in every segment, and the neighbourhoods of the first ``wide``.
 
-def segment_keys(members: np.ndarray, scheme: int, n: int, wide: int) -> np.ndarray:
-    """Keys of a set under one scheme: its subset in every segment, and the neighbourhoods of the first ``wide``."""
+    The first segments that have the key of the empty subset, and account for ``spare`` differences at most, go without it.
+    """
     members = mix(members + np.uint64(scheme))
     segment = (members >> np.uint64(33)).astype(np.int64) % n
     order = np.argsort(segment, kind="stable")
     members, segment = members[order], segment[order]
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(members)))
     edges = np.searchsorted(segment, np.arange(n + 1))
-    subset = total[edges[1:]] - total[edges[:-1]]
-    near = segment < wide
-    keys = np.concatenate((subset, subset[segment[near]] - members[near]))
-    return np.unique(mix(keys + mix(np.concatenate((np.arange(n), segment[near])).astype(np.uint64) + np.uint64(scheme << 32))))
+    subset, size = total[edges[1:]] - total[edges[:-1]], np.diff(edges)
+    is_wide = np.arange(n) < wide
+    empty = size <= is_wide
+    without = empty & (np.cumsum(empty * (1 + is_wide)) <= spare)
+    own = np.flatnonzero(~(without & (size == 0)))
+    near = is_wide[segment] & ~without[segment]
+    keys = np.concatenate((subset[own], subset[segment[near]] - members[near]))
+    return np.unique(mix(keys + mix(np.concatenate((own, segment[near])).astype(np.uint64) + np.uint64(scheme << 32))))
 
 
 def parity(members: np.ndarray, bits: int = 256) -> list[int]:
@@ -259,24 +271,25 @@ def _groups(sets: DataFrame, counted: DataFrame, limit: int, percent: int, path:
         return (rows.select(*columns, "own", F.posexplode("key").alias("place", "key"))
                 .withColumn("large", F.col("place") < F.col("own")))
 
+    side = lambda name, *of: sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in of))
+
+    def both(pairs: DataFrame, column: str, name: str) -> DataFrame:
+        """Stored pairs with size and ``column`` of both sets; only sets of these pairs are shuffled."""
+        ends = {e: _sent_if_small(_stored(pairs.select(e).distinct(), f"{path}/{name}-{e}")) for e in ("src", "dst")}
+        of = {e: side(e, "n", column).join(ids, e, "left_semi") for e, ids in ends.items()}
+        return _sent_if_small(pairs).join(of["src"], "src").join(of["dst"], "dst")
+
+    common = F.size(F.array_intersect("src_members", "dst_members"))
+
     def checked(pairs: DataFrame, to: str) -> DataFrame:
         """The pairs (src, dst) that are links, stored under ``to``.
 
         Wide parities leave hardly any other pair, and only sets of these pairs travel.
         """
-        side = lambda name, *of: sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in of))
-
-        def both(pairs: DataFrame, column: str, name: str) -> DataFrame:
-            """Stored pairs with size and ``column`` of both sets; only sets of these pairs are shuffled."""
-            ends = {e: _sent_if_small(_stored(pairs.select(e).distinct(), f"{path}/{name}-{e}")) for e in ("src", "dst")}
-            of = {e: side(e, "n", column).join(ids, e, "left_semi") for e, ids in ends.items()}
-            return _sent_if_small(pairs).join(of["src"], "src").join(of["dst"], "dst")
-
         unequal = _unequal_bits(F.col("src_wide"), F.col("dst_wide"))
         pairs = _stored(pairs.distinct(), f"{path}/{to}-pairs")
         near = _stored(both(pairs, "wide", f"{to}-pairs").where(unequal * (100 + percent) <= (F.col("src_n") + F.col("dst_n")) * (100 - percent))
                        .select("src", "dst"), f"{path}/{to}-near")
-        common = F.size(F.array_intersect("src_members", "dst_members"))
         return _stored(both(near, "members", f"{to}-near").where(100 * common >= percent * (F.col("src_n") + F.col("dst_n") - common))
                        .select("src", "dst"), f"{path}/{to}")
 
@@ -310,14 +323,30 @@ def _groups(sets: DataFrame, counted: DataFrame, limit: int, percent: int, path:
     # group by now: only sets outside that group look for partners.
     placed = met.select("key", "node", "n", "shared", "parity", "large").join(groups, "node")
     apart = (placed.groupBy("key", "component").count().groupBy("key")
-             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-             .where("groups > 1").select("key", "main"))
+             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"),
+                  (F.sum("count") > CROWD).alias("crowded"))
+             .where("groups > 1").select("key", "main", "crowded"))
     rest = _stored(placed.join(apart, "key"), f"{path}/apart")
+
+    # Where many meet, each is compared with the centre of the key's main group first,
+    # unless it meets that group under one key only, which is mostly chance.
+    # Two sets have no more in common than one has with the centre, and what the
+    # other shares with any set but not with the centre.
+    crowded = rest.where("crowded")
+    centres = crowded.where("component = main").groupBy("main").agg(F.max_by("node", F.struct("shared", "node")).alias("dst"))
+    to_centre = _stored(crowded.groupBy(F.col("node").alias("src"), "shared", "main").count().where("count > 1").drop("count")
+                        .join(centres, "main"), f"{path}/to-centre")
+    inside = _stored(both(to_centre, "members", "to-centre")
+                     .select(F.col("src").alias("node"), "main", common.alias("inside"), F.greatest(F.col("shared") - common, F.lit(0)).alias("outside")),
+                     f"{path}/inside")
+    rest = rest.join(inside, ["node", "main"], "left").withColumns({c: F.coalesce(c, "n") for c in ("inside", "outside")})
     left = rest.where("component <> main").drop("main")
-    right = rest.select("key", *(F.col(c).alias(f"{c}_2") for c in ("node", "n", "shared", "parity", "large", "component", "main")))
+    right = rest.select("key", *(F.col(c).alias(f"{c}_2") for c in ("node", "n", "shared", "parity", "large", "component", "main", "inside", "outside")))
+    most = F.least(F.col("inside") + F.col("outside_2"), F.col("inside_2") + F.col("outside"))
     pairs = left.join(right, (left["key"] == right["key"]) & (F.col("component") != F.col("component_2"))
                       & ((F.col("component_2") == F.col("main_2")) | (F.col("node") < F.col("node_2")))
-                      & (F.col("large") | F.col("large_2")) & _may_link(percent))
+                      & (F.col("large") | F.col("large_2"))
+                      & (most * (100 + percent) >= (F.col("n") + F.col("n_2")) * percent) & _may_link(percent))
     second = checked(pairs.select(*ordered), "second")
 
     # These links join whole groups, so only the groups are followed further.

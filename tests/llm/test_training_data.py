@@ -178,6 +178,42 @@ def test_similar_documents_against_all_pairs(spark, n, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == brute_components(texts, n, percent)
 
 
+@pytest.mark.parametrize("spare", [0, 2, 8])
+def test_similar_sets_share_a_key_whatever_the_spare(spare):
+    rng = np.random.default_rng(spare)
+    for size in (12, 30, 100):
+        for most in (2, 9):
+            for wide in (0, (most + 1 + spare) // 2):
+                for _ in range(40):
+                    members = np.unique(rng.integers(0, 2 ** 63, size + most).astype(np.uint64))
+                    cut = rng.integers(0, most + 1)
+                    a, b = members[cut:size + cut], members[most:size + cut]  # ``most`` elements or fewer differ
+                    a_keys, b_keys = (similar_documents.segment_keys(x, 3, most + 1 + spare - wide, wide, spare) for x in (a, b))
+                    assert len(np.intersect1d(a_keys, b_keys))
+
+
+def test_documents_near_a_large_group_are_not_compared_with_all_of_it(spark, monkeypatch):
+    draw = random.Random(1)
+    base = [f"w{i}" for i in range(398)]
+    texts = {}
+    for i in range(110):  # 70 near copies, and 40 documents that have about 70 % in common with them
+        own = list(base)
+        for place in draw.sample(range(0, 398, 6), 1 if i < 70 else 14):
+            own[place] = f"own{i}x{place}"
+        texts[i] = " ".join(own)
+    compared, stored = {}, similar_documents._stored
+
+    def counting(rows, path):
+        found = stored(rows, path)
+        compared[path.rsplit("/", 1)[1]] = found.count()
+        return found
+
+    monkeypatch.setattr(similar_documents, "_stored", counting)
+    found = similar_documents.similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == brute_components(texts, 5, 80)
+    assert compared["second-pairs"] < len(texts)
+
+
 def test_workers_get_long_texts_in_small_portions(spark):
     @F.pandas_udf("long")
     def together(texts: pd.Series) -> pd.Series:
